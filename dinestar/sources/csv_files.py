@@ -30,6 +30,7 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "nullValue": "\\N",
     "multiLine": "true",
+    "lineSep": "\n",
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -53,12 +54,12 @@ def _as_text_columns(df: DataFrame) -> DataFrame:
 def export_csv(df: DataFrame, path: str, single: bool = False) -> str:
     """Write ``df`` as CSV at ``path`` (a folder of part files), overwriting.
 
-    With ``single`` the rows go through one task and the folder holds exactly
-    one part file; use it only for outputs of bounded size.
+    With ``single`` the finished rows are shuffled into one task (the plan
+    above it stays parallel) and the folder holds exactly one part file.
     """
     out = _as_text_columns(df)
     if single:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     (out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
      .option("quoteAll", "false").csv(path))
     return path
@@ -68,3 +69,25 @@ def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     """Read an export back as text columns named ``columns``."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+
+
+def export_single_file(df: DataFrame, target: str) -> str:
+    """Write ``df`` as exactly one CSV file named ``target``, overwriting.
+
+    The rows are written to a sibling folder made for this call, its one part
+    file is renamed to ``target``, and the folder is removed.
+    """
+    spark = df.sparkSession
+    staging = f"{target}.parts"
+    export_csv(df, staging, single=True)
+    jvm = spark.sparkContext._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    fs = Path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = [s.getPath() for s in fs.listStatus(Path(staging)) if s.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+    if fs.exists(Path(target)):
+        fs.delete(Path(target), True)
+    fs.rename(parts[0], Path(target))
+    fs.delete(Path(staging), True)
+    return target
