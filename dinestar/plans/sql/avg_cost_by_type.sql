@@ -6,7 +6,7 @@ WITH costs AS (
   FROM listings_raw
 )
 SELECT restaurant_type,
-       CAST(CAST(sign(sum(cost)) * ((200 * CAST(abs(sum(cost)) AS HUGEINT) + count(cost)) // (2 * count(cost))) AS DECIMAL(38,0)) AS DECIMAL(38,2)) / 100 AS avg_cost_for_two
+       CAST(CAST(sign(sum(cost)) * ((200 * CAST(abs(sum(cost)) AS HUGEINT) + count(cost)) // (2 * count(cost))) AS DECIMAL(36,0)) * CAST(0.01 AS DECIMAL(2,2)) AS DECIMAL(38,2)) AS avg_cost_for_two
 FROM costs
 WHERE cost IS NOT NULL
 GROUP BY restaurant_type

@@ -8,7 +8,7 @@ WITH tokens AS (
 )
 SELECT cuisine,
        CASE WHEN count(cost) > 0 THEN
-         CAST(CAST(sign(sum(cost)) * ((200 * CAST(abs(sum(cost)) AS HUGEINT) + count(cost)) // (2 * count(cost))) AS DECIMAL(38,0)) AS DECIMAL(38,2)) / 100
+         CAST(CAST(sign(sum(cost)) * ((200 * CAST(abs(sum(cost)) AS HUGEINT) + count(cost)) // (2 * count(cost))) AS DECIMAL(36,0)) * CAST(0.01 AS DECIMAL(2,2)) AS DECIMAL(38,2))
        END AS avg_cost
 FROM tokens
 GROUP BY cuisine
