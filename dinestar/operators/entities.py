@@ -12,9 +12,9 @@ its smallest url key.  Each round is two partially aggregated group-bys and
 one join; a number shared by a huge chain costs one partial minimum per task
 before the shuffle, and the join back is split by adaptive skew handling.
 Rounds repeat until no label changes (the number of rounds follows the
-graph's diameter, with no cap); every round is checkpointed to the shared
-checkpoint folder so lineage stays short and lost executors only redo one
-round.
+graph's diameter, with no cap); every round's labels are written to the
+shared checkpoint folder so lineage stays short and lost executors only redo
+one round.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from dinestar.functions import url_key
-from dinestar.session import checkpoint_dir
+from dinestar.sources.tables import materialize
 
 
 def phone_numbers(c: str = "phone") -> F.Column:
@@ -34,22 +34,19 @@ def phone_numbers(c: str = "phone") -> F.Column:
 
 def connected_urls(raw: DataFrame) -> DataFrame:
     """One row per url key: its component's smallest url key and size."""
-    spark = raw.sparkSession
-    checkpoint_dir(spark)
     keyed = raw.select(url_key("url").alias("url_key"), phone_numbers("phone").alias("numbers"))
     urls = keyed.select("url_key").distinct()
-    edges = (keyed.select("url_key", F.explode("numbers").alias("number")).distinct()
-             .checkpoint(eager=True))
-    labels = urls.select("url_key", F.col("url_key").alias("label")).checkpoint(eager=True)
+    edges = materialize(keyed.select("url_key", F.explode("numbers").alias("number")).distinct(), "edges")
+    labels = materialize(urls.select("url_key", F.col("url_key").alias("label")), "labels")
     while True:
         number_labels = (edges.join(labels, "url_key")
                          .groupBy("number").agg(F.min("label").alias("label")))
         proposed = (edges.join(number_labels, "number")
                     .groupBy("url_key").agg(F.min("label").alias("proposed")))
-        updated = (labels.join(proposed, "url_key", "left")
-                   .select("url_key", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.coalesce("proposed", "label") < F.col("label")).alias("changed"))
-                   .checkpoint(eager=True))
+        updated = materialize(
+            labels.join(proposed, "url_key", "left")
+            .select("url_key", F.least("label", F.coalesce("proposed", "label")).alias("label"),
+                    (F.coalesce("proposed", "label") < F.col("label")).alias("changed")), "labels")
         changed = updated.where("changed").limit(1).count()
         labels = updated.select("url_key", "label")
         if changed == 0:

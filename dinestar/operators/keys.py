@@ -5,9 +5,11 @@ A global ``row_number()`` moves every row into one task, and
 
 1. range-partition and sort on the ordering columns (NULLs first, strings in
    code-point order, which is Spark's binary string order);
-2. tag each row with its partition and position and checkpoint the result to
-   the shared checkpoint folder, so the sampled range boundaries and the
-   positions are fixed even if an executor is lost and tasks rerun;
+2. tag each row with its partition and position and write the result as a
+   Parquet table in the shared checkpoint folder, so the sampled range
+   boundaries and the positions are fixed even if an executor is lost and
+   tasks rerun (partition and position are stored as columns, so the table
+   may be read back in any layout);
 3. count the rows of each partition (one small row per partition), turn the
    counts into offsets, and broadcast that table - its size is bounded by
    the number of partitions, not by the data;
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from dinestar.session import checkpoint_dir
+from dinestar.sources.tables import materialize
 
 
 def assign_keys(df: DataFrame, key: str, order_by: list[str], start: int = 1,
@@ -29,13 +31,12 @@ def assign_keys(df: DataFrame, key: str, order_by: list[str], start: int = 1,
     """Add column ``key`` numbering the rows densely from ``start`` in
     ascending order of ``order_by`` (NULLs first)."""
     spark = df.sparkSession
-    checkpoint_dir(spark)
     orders = [F.col(f"`{c}`").asc_nulls_first() for c in order_by]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *orders).sortWithinPartitions(*orders)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
-    stable = ranged.checkpoint(eager=True)
+    stable = materialize(ranged, "keys")
     sizes = stable.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", "_first",

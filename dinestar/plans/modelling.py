@@ -178,7 +178,7 @@ def _load_against_stored(spark, tables_dir, job, how, skip_null_names) -> DataFr
     facts = lookup_facts(_raw(spark, tables_dir), _stored_dims(spark, tables_dir), how, skip_null_names)
     table = f"{job_dir(spark, job)}/{_input_tag(tables_dir)}/fact_restaurant"
     start = next_key(spark.read.parquet(table), "fact_id") if path_exists(spark, table) else 1
-    batch = narrow(with_fact_ids(facts.select(*KEYS, *MEASURES), start))
+    batch = narrow(with_fact_ids(facts.select(*KEYS, *MEASURES, "_src"), start))
     append_table(batch, table)
     return batch
 

@@ -11,6 +11,7 @@ the highest complete version.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,3 +82,15 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete version under ``root``, or None."""
     path = current_version(spark, root)
     return spark.read.parquet(path) if path else None
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it
+    back: the lineage is cut, and what was computed once (sampled range
+    boundaries, positions) stays fixed even if executors are lost later.
+    Each call writes a new folder ``<checkpoint dir>/dinestar/<label>-<id>``.
+    """
+    from dinestar.session import checkpoint_dir
+    path = f"{checkpoint_dir(df.sparkSession)}/dinestar/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
