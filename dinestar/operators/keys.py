@@ -30,10 +30,12 @@ def assign_keys(df: DataFrame, key: str, order_by: list[str], start: int = 1,
                 num_partitions: int | None = None) -> DataFrame:
     """Add column ``key`` numbering the rows densely from ``start`` in
     ascending order of ``order_by`` (NULLs first)."""
-    spark = df.sparkSession
     orders = [F.col(f"`{c}`").asc_nulls_first() for c in order_by]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *orders).sortWithinPartitions(*orders)
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # from the data; it only merges neighbouring ranges, so order is kept.
+    ranged = (df.repartitionByRange(num_partitions, *orders) if num_partitions
+              else df.repartitionByRange(*orders))
+    ranged = (ranged.sortWithinPartitions(*orders)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
     stable = materialize(ranged, "keys")

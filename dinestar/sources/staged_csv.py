@@ -13,8 +13,9 @@ size_bytes, body``); ``body`` is the whole file.  A body is CSV:
   aside with their path and record number.
 
 Spark's CSV reader cannot tell a quoted empty field from an unquoted one (or
-a quoted ``\\N``), so each file is tokenised by :func:`split_records`, a
-small helper run inside ``mapInPandas``: files are spread over tasks, each
+a quoted ``\\N``), so each file is tokenised by
+:func:`dinestar.sources.csv_tokenizer.split_records`, a small helper run
+inside ``mapInPandas`` (the module is shipped to the workers by value): files are spread over tasks, each
 task parses whole files, and everything after tokenising - choosing file
 versions, mapping fields to columns, counting - is DataFrame code.
 """
@@ -22,17 +23,17 @@ versions, mapping fields to columns, counting - is DataFrame code.
 from __future__ import annotations
 
 import math
-import re
-from typing import Iterator
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
 from dinestar.schemas import LISTING_COLUMNS
+from dinestar.sources import csv_tokenizer
+from dinestar.sources.csv_tokenizer import split_records
+
+cloudpickle.register_pickle_by_value(csv_tokenizer)
 
-_QUOTED = re.compile(r'"((?:[^"]+|"")*)"')
-_UNQUOTED = re.compile(r'(?:[^,\r\n]|\r(?!\n))*')
 _SNAPSHOT = r"snapshot=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 RECORDS_SCHEMA = T.StructType([
@@ -44,67 +45,6 @@ RECORDS_SCHEMA = T.StructType([
 ])
 
 
-def split_records(text: str) -> list[list[str | None]]:
-    """Split one CSV body into records of fields, header and empty lines
-    removed.  Malformed quoting is read leniently: text after a closing quote
-    is kept up to the next separator, and an unclosed quote runs to the end
-    of the file."""
-    if text is None:
-        return []
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    n = len(text)
-    pos = 0
-    records: list[list[str | None]] = []
-    while pos < n:
-        fields: list[str | None] = []
-        start = pos
-        while True:
-            if pos < n and text[pos] == '"':
-                m = _QUOTED.match(text, pos)
-                if m is None:
-                    fields.append(text[pos + 1:].replace('""', '"'))
-                    pos = n
-                else:
-                    value = m.group(1).replace('""', '"')
-                    pos = m.end()
-                    if pos < n and text[pos] not in ",\r\n":
-                        tail = _UNQUOTED.match(text, pos)
-                        value += tail.group(0)
-                        pos = tail.end()
-                    fields.append(value)
-            else:
-                m = _UNQUOTED.match(text, pos)
-                value = m.group(0)
-                pos = m.end()
-                fields.append(None if value in ("", "\\N") else value)
-            if pos < n and text[pos] == ",":
-                pos += 1
-                continue
-            break
-        empty_line = pos == start
-        if pos < n:
-            pos += 2 if text.startswith("\r\n", pos) else 1
-        if not empty_line:
-            records.append(fields)
-    return records[1:]
-
-
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        paths, stamps, numbers, counts, values = [], [], [], [], []
-        for path, stamp, body in zip(pdf["path"], pdf["modified_at"], pdf["body"]):
-            for i, fields in enumerate(split_records(body), start=1):
-                paths.append(path)
-                stamps.append(stamp)
-                numbers.append(i)
-                counts.append(len(fields))
-                values.append(fields)
-        yield pd.DataFrame({"path": paths, "modified_at": pd.Series(stamps, dtype="datetime64[us]"),
-                            "record_no": pd.Series(numbers, dtype="int64"),
-                            "n_fields": pd.Series(counts, dtype="int32"), "fields": values})
-
-
 def parse_files(drops: DataFrame, target_partition_bytes: int = 32 << 20) -> DataFrame:
     """One row per record of every file version in ``drops``:
     ``path, modified_at, record_no, n_fields, fields``.
@@ -117,7 +57,7 @@ def parse_files(drops: DataFrame, target_partition_bytes: int = 32 << 20) -> Dat
     total = drops.agg(F.sum("size_bytes")).first()[0] or 0
     parts = max(1, math.ceil(total / target_partition_bytes))
     spread = drops.select("path", "modified_at", "body").repartition(parts, "path", "modified_at")
-    return spread.mapInPandas(_parse_batches, RECORDS_SCHEMA)
+    return spread.mapInPandas(csv_tokenizer.parse_batches, RECORDS_SCHEMA)
 
 
 def latest_versions(drops: DataFrame) -> DataFrame:
