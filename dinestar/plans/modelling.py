@@ -9,8 +9,6 @@ backfilled dimension, merged dimensions - are written as new versions
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dinestar.operators import dimensions as D
@@ -19,7 +17,7 @@ from dinestar.operators.keys import assign_keys, next_key
 from dinestar.operators.analytics import recent_restaurants
 from dinestar.sources import (append_table, read_current, read_table, write_table,
                               write_version, path_exists)
-from dinestar.session import job_dir
+from dinestar.session import input_tag, job_dir
 
 AS_OF = dt.datetime(2025, 2, 1, 0, 0, 0)
 
@@ -35,12 +33,6 @@ def _stored_dims(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, tables_dir, table) for name, table in STORED.items()}
 
 
-def _input_tag(tables_dir: str) -> str:
-    """Short stable tag of an input folder, so runs over different inputs
-    keep separate state."""
-    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     write_table(df, path)
     return df.sparkSession.read.parquet(path)
@@ -93,7 +85,7 @@ def dim_backfill(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_O
     new version."""
     stored = read_table(spark, tables_dir, "known_restaurants")
     path = write_version(D.backfill(stored, "created_at", as_of),
-                         f"{job_dir(spark, 'dim_backfill')}/{_input_tag(tables_dir)}/dim_restaurant")
+                         f"{job_dir(spark, 'dim_backfill')}/{input_tag(tables_dir)}/dim_restaurant")
     return spark.read.parquet(path)
 
 
@@ -102,7 +94,7 @@ def dim_append_stamped(spark: SparkSession, tables_dir: str, as_of: dt.datetime
     ``as_of``, under new keys, without checking for existing members."""
     stored = read_table(spark, tables_dir, "known_restaurants")
     out = D.append_members(stored, _raw(spark, tables_dir), D.RESTAURANT, stamp=as_of)
-    path = write_version(out, f"{job_dir(spark, 'dim_append_stamped')}/{_input_tag(tables_dir)}/dim_restaurant")
+    path = write_version(out, f"{job_dir(spark, 'dim_append_stamped')}/{input_tag(tables_dir)}/dim_restaurant")
     return spark.read.parquet(path)
 
 
@@ -111,7 +103,7 @@ def dim_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     member appended again under new keys, in long form."""
     raw = _raw(spark, tables_dir)
     stored = _stored_dims(spark, tables_dir)
-    root = f"{job_dir(spark, 'dim_reload')}/{_input_tag(tables_dir)}"
+    root = f"{job_dir(spark, 'dim_reload')}/{input_tag(tables_dir)}"
     parts = []
     for spec in D.ALL_DIMENSIONS:
         dim = stored[spec.name].select(spec.key, *spec.stored)
@@ -128,7 +120,7 @@ def dim_type_append_new(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored types topped up with trimmed raw types whose normalised form
     is missing (NOT IN semantics)."""
     out = D.append_new_types(read_table(spark, tables_dir, "known_types"), _raw(spark, tables_dir))
-    path = write_version(out, f"{job_dir(spark, 'dim_type_append_new')}/{_input_tag(tables_dir)}/dim_type")
+    path = write_version(out, f"{job_dir(spark, 'dim_type_append_new')}/{input_tag(tables_dir)}/dim_type")
     return spark.read.parquet(path)
 
 
@@ -136,7 +128,7 @@ def dimension_upsert(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     """Merge the raw listings into the four stored dimensions; only members
     whose match key is new are added, so a rerun adds nothing.  Each merged
     dimension is written as a new version and later runs merge into it."""
-    merged = merge_dimensions(spark, tables_dir, f"{job_dir(spark, 'dimension_upsert')}/{_input_tag(tables_dir)}",
+    merged = merge_dimensions(spark, tables_dir, f"{job_dir(spark, 'dimension_upsert')}/{input_tag(tables_dir)}",
                               as_of)
     parts = [D.long_form(merged[spec.name], spec, with_created_at=True) for spec in D.ALL_DIMENSIONS]
     out = parts[0]
@@ -176,7 +168,7 @@ def fact_left(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _load_against_stored(spark, tables_dir, job, how, skip_null_names) -> DataFrame:
     facts = lookup_facts(_raw(spark, tables_dir), _stored_dims(spark, tables_dir), how, skip_null_names)
-    table = f"{job_dir(spark, job)}/{_input_tag(tables_dir)}/fact_restaurant"
+    table = f"{job_dir(spark, job)}/{input_tag(tables_dir)}/fact_restaurant"
     start = next_key(spark.read.parquet(table), "fact_id") if path_exists(spark, table) else 1
     batch = narrow(with_fact_ids(facts.select(*KEYS, *MEASURES, "_src"), start))
     append_table(batch, table)
@@ -204,7 +196,7 @@ def fact_accumulated(spark: SparkSession, tables_dir: str) -> DataFrame:
     every dimension member appended again, inner facts against the doubled
     dimensions.  Returns the accumulated facts' attributes and measures."""
     raw = _raw(spark, tables_dir)
-    root = f"{job_dir(spark, 'fact_accumulated')}/{_input_tag(tables_dir)}"
+    root = f"{job_dir(spark, 'fact_accumulated')}/{input_tag(tables_dir)}"
     dims = {spec.name: _write_and_read(D.build_dimension(raw, spec), f"{root}/dims_first/{spec.name}")
             for spec in D.ALL_DIMENSIONS}
     table = f"{root}/fact_restaurant"
@@ -233,8 +225,8 @@ def fact_incremental_load(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     or restart of a loaded batch appends nothing and returns the rows it
     appended before.
     """
-    batch_id = batch_id or _input_tag(tables_dir + "/listings_raw.parquet")
-    root = f"{job_dir(spark, 'fact_incremental_load')}/{_input_tag(tables_dir)}"
+    batch_id = batch_id or input_tag(tables_dir + "/listings_raw.parquet")
+    root = f"{job_dir(spark, 'fact_incremental_load')}/{input_tag(tables_dir)}"
     batch_path = f"{root}/fact_batches/batch={batch_id}"
     if path_exists(spark, f"{batch_path}/_SUCCESS"):
         return spark.read.parquet(batch_path)
@@ -260,5 +252,5 @@ def recency_use_case(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     stored = read_table(spark, tables_dir, "known_restaurants")
     stamped = D.append_members(D.backfill(stored, "created_at", as_of), _raw(spark, tables_dir),
                                D.RESTAURANT, stamp=as_of)
-    path = write_version(stamped, f"{job_dir(spark, 'recency_use_case')}/{_input_tag(tables_dir)}/dim_restaurant")
+    path = write_version(stamped, f"{job_dir(spark, 'recency_use_case')}/{input_tag(tables_dir)}/dim_restaurant")
     return recent_restaurants(spark.read.parquet(path), as_of)

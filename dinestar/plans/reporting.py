@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from dinestar.operators import analytics as A
 from dinestar.operators.report import REPORT_COLUMNS, use_case_report as stack_report
 from dinestar.plans import modelling
-from dinestar.plans.modelling import _input_tag
-from dinestar.session import job_dir
+from dinestar.session import input_tag, job_dir
 from dinestar.sources import export_csv, export_single_file, read_export, read_table, write_table
 
 AS_OF = dt.datetime(2025, 2, 1, 0, 0, 0)
@@ -37,7 +36,7 @@ def build_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_O
 def use_case_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Write the report table (replacing earlier contents) and export it as
     exactly one CSV file next to it; return the written table."""
-    root = f"{job_dir(spark, 'use_case_report')}/{_input_tag(tables_dir)}"
+    root = f"{job_dir(spark, 'use_case_report')}/{input_tag(tables_dir)}"
     write_table(build_report(spark, tables_dir, as_of), f"{root}/use_case_report")
     report = spark.read.parquet(f"{root}/use_case_report")
     export_single_file(report, f"{root}/exports/use_case_report.csv")
@@ -55,7 +54,7 @@ def export_all(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF)
     star = job_dir(spark, "star_schema_build")
     report = use_case_report(spark, tables_dir, as_of)
     top = A.top_rated(facts, restaurants)
-    out = f"{job_dir(spark, 'export_all')}/{_input_tag(tables_dir)}"
+    out = f"{job_dir(spark, 'export_all')}/{input_tag(tables_dir)}"
     targets: dict[str, DataFrame] = {
         "top_rated_restaurants.csv": top,
         "top_budget_cuisines.csv": A.budget_cuisines(raw, merge_padded=True, sort=True),

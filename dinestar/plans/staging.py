@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dinestar.functions import url_key
-from dinestar.plans.modelling import _input_tag
-from dinestar.session import job_dir, warehouse_dir
+from dinestar.session import input_tag, job_dir, warehouse_dir
 from dinestar.sources import read_table, write_table
 from dinestar.sources.staged_csv import snapshot_day
 from dinestar.streaming import DropIngest
@@ -24,7 +23,7 @@ DROPS_TABLE = "listing_drops"
 def drop_ingest(spark: SparkSession, tables_dir: str, run: bool = True) -> DropIngest:
     """The ingestion of ``<tables_dir>/listing_drops.parquet`` as a stream,
     brought up to date when ``run``."""
-    ingest = DropIngest(spark, tables_dir, f"{warehouse_dir(spark)}/drop_ingest/{_input_tag(tables_dir)}",
+    ingest = DropIngest(spark, tables_dir, f"{warehouse_dir(spark)}/drop_ingest/{input_tag(tables_dir)}",
                         file_glob=f"{DROPS_TABLE}.parquet")
     if run:
         ingest.run_available()
@@ -36,7 +35,7 @@ def stage_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     seventeen columns), each file version once, newest version per path;
     malformed records go to a quarantine table with path and record number."""
     ingest = drop_ingest(spark, tables_dir)
-    root = f"{job_dir(spark, 'stage_csv_ingest')}/{_input_tag(tables_dir)}"
+    root = f"{job_dir(spark, 'stage_csv_ingest')}/{input_tag(tables_dir)}"
     write_table(ingest.quarantine(), f"{root}/quarantine")
     write_table(ingest.listings(), f"{root}/listings_raw")
     return spark.read.parquet(f"{root}/listings_raw")
@@ -64,7 +63,7 @@ def snapshot_city_counts_late(spark: SparkSession, tables_dir: str) -> DataFrame
     written to a report."""
     ingest = drop_ingest(spark, tables_dir)
     write_table(ingest.late_versions(),
-                f"{job_dir(spark, 'snapshot_city_counts_late')}/{_input_tag(tables_dir)}/late_versions")
+                f"{job_dir(spark, 'snapshot_city_counts_late')}/{input_tag(tables_dir)}/late_versions")
     return ingest.snapshot_city_counts()
 
 
@@ -73,7 +72,7 @@ def drop_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     whether a later upload replaced it, and whether its size is right."""
     ingest = drop_ingest(spark, tables_dir)
     write_table(ingest.quarantine().select("path", "modified_at", "record_no", "n_fields", "fields"),
-                f"{job_dir(spark, 'drop_validation_report')}/{_input_tag(tables_dir)}/quarantine")
+                f"{job_dir(spark, 'drop_validation_report')}/{input_tag(tables_dir)}/quarantine")
     versions = ingest.versions()
     newest = versions.groupBy("path").agg(F.max("modified_at").alias("_newest"))
     return versions.join(newest, "path").select(

@@ -12,6 +12,8 @@ two settings from it:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -66,3 +68,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """Folder owned by one job under the warehouse."""
     return f"{warehouse_dir(spark)}/{job}"
+
+
+def input_tag(path: str) -> str:
+    """Short stable tag of an input location, so jobs run over different
+    inputs keep their written tables and state apart."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dinestar.operators import history, reviews
 from dinestar.plans import insights
-from dinestar.session import job_dir
+from dinestar.session import input_tag, job_dir
 from tests.conftest import tables
 
 
@@ -155,8 +155,7 @@ def test_history_closes_versions_on_change(spark):
 
 
 def _evaluation(spark, job, folder):
-    from dinestar.plans.modelling import _input_tag
-    return spark.read.parquet(f"{job_dir(spark, job)}/{_input_tag(folder)}/evaluation").first()
+    return spark.read.parquet(f"{job_dir(spark, job)}/{input_tag(folder)}/evaluation").first()
 
 
 def test_rating_prediction_beats_mean(spark):

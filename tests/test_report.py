@@ -7,8 +7,7 @@ from __future__ import annotations
 import os
 
 from dinestar.plans import insights, questions, reference_sql, reporting
-from dinestar.plans.modelling import _input_tag
-from dinestar.session import job_dir
+from dinestar.session import input_tag, job_dir
 from dinestar.sources import read_export
 from tests.compare import assert_same_rows, normalise
 from tests.conftest import tables
@@ -18,7 +17,7 @@ def test_use_case_report_matches_sql(spark):
     folder = tables("odd")
     report = reporting.use_case_report(spark, folder)
     assert_same_rows(report, folder, reference_sql("use_case_report"))
-    root = f"{job_dir(spark, 'use_case_report')}/{_input_tag(folder)}/exports/use_case_report.csv"
+    root = f"{job_dir(spark, 'use_case_report')}/{input_tag(folder)}/exports/use_case_report.csv"
     local = root.replace("file:", "")
     assert os.path.isfile(local)
     back = read_export(spark, root, report.columns)
@@ -42,7 +41,7 @@ def test_export_all_round_trips(spark):
     assert counts["top_rated_restaurants.csv"] == 10
     again = {r.target: r.records for r in reporting.export_all(spark, folder).collect()}
     assert again == counts
-    out = f"{job_dir(spark, 'export_all')}/{_input_tag(folder)}/all_exports/listings_raw"
+    out = f"{job_dir(spark, 'export_all')}/{input_tag(folder)}/all_exports/listings_raw"
     raw = spark.read.parquet(f"{folder}/listings_raw.parquet")
     back = read_export(spark, out, raw.columns)
     assert normalise(tuple(r) for r in back.collect()) == normalise(tuple(r) for r in raw.collect())
