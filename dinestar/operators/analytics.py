@@ -289,3 +289,47 @@ def stored_rating_by_type(fact: DataFrame, types: DataFrame) -> DataFrame:
         F.avg("rating").alias("avg_rating"), F.sum("votes").alias("total_votes"))
     return types.select("type_id", "listed_in_type").join(per_type, "type_id").select(
         "type_id", "listed_in_type", "facts", "rated", "avg_rating", "total_votes")
+
+
+# ---------------------------------------------------------------- chains and price levels
+
+def chain_footprint(raw: DataFrame) -> DataFrame:
+    """Restaurant names listed under at least two urls: how many urls,
+    cities, listing types and listing rows each such chain holds.
+
+    Distinct counts run as one aggregation over (name, value) pairs with
+    partial aggregation, so a chain holding a large share of all listings
+    is reduced inside each task before the shuffle.
+    """
+    rows = raw.where(F.col("name").isNotNull()).select(
+        norm("name").alias("name_key"), url_key("url").alias("url_key"),
+        F.col("listed_in_city").alias("city"), norm("listed_in_type").alias("listing_type"))
+    return (rows.groupBy("name_key")
+            .agg(F.count_distinct("url_key").alias("urls"), F.count_distinct("city").alias("cities"),
+                 F.count_distinct("listing_type").alias("types"), F.count(F.lit(1)).alias("listing_rows"))
+            .where(F.col("urls") >= 2))
+
+
+# Upper bounds (exclusive) of the cost-for-two bands and their labels.
+COST_BANDS = [(300, "under 300"), (600, "300-599"), (1000, "600-999")]
+TOP_COST_BAND = "1000 and above"
+
+
+def cost_band(cost: F.Column) -> F.Column:
+    band = F.when(cost < COST_BANDS[0][0], F.lit(COST_BANDS[0][1]))
+    for upper, label in COST_BANDS[1:]:
+        band = band.when(cost < upper, F.lit(label))
+    return band.otherwise(F.lit(TOP_COST_BAND))
+
+
+def cost_band_ratings(raw: DataFrame) -> DataFrame:
+    """Per city and cost-for-two band (commas removed): listings, rated
+    listings and their mean rating (the text before '/', not rounded)."""
+    rows = (raw.where(F.col("listed_in_city").isNotNull())
+            .select(F.col("listed_in_city").alias("city"),
+                    read_cost("approx_cost", strip_commas=True).alias("cost"),
+                    read_number(rating_text("rate")).alias("rating"))
+            .where(F.col("cost").isNotNull()))
+    return (rows.groupBy("city", cost_band(F.col("cost")).alias("cost_band"))
+            .agg(F.count(F.lit(1)).alias("listings"), F.count("rating").alias("rated"),
+                 F.avg("rating").alias("avg_rating")))

@@ -131,3 +131,13 @@ def top_rated_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restaurant_listing_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per restaurant: listings, types, cities, names, best rating, votes."""
     return A.restaurant_listing_rollup(raw_listings(spark, tables_dir))
+
+
+def chain_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names listed under several urls, with their urls, cities, types and rows."""
+    return A.chain_footprint(raw_listings(spark, tables_dir))
+
+
+def cost_band_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and mean rating per city and cost-for-two band."""
+    return A.cost_band_ratings(raw_listings(spark, tables_dir))
