@@ -72,22 +72,20 @@ def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
 
 
 def export_single_file(df: DataFrame, target: str) -> str:
-    """Write ``df`` as exactly one CSV file named ``target``, overwriting.
+    """Write ``df`` as exactly one CSV file inside the folder ``target``,
+    overwriting earlier contents, and return the file's path.
 
-    The rows are written to a sibling folder made for this call, its one part
-    file is renamed to ``target``, and the folder is removed.
+    The finished rows are shuffled into one task (the plan above stays
+    parallel); Spark's overwrite mode replaces the folder, so nothing else
+    is deleted by hand.
     """
     spark = df.sparkSession
-    staging = f"{target}.parts"
-    export_csv(df, staging, single=True)
+    export_csv(df, target, single=True)
     jvm = spark.sparkContext._jvm
     Path = jvm.org.apache.hadoop.fs.Path
-    fs = Path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = [s.getPath() for s in fs.listStatus(Path(staging)) if s.getPath().getName().startswith("part-")]
+    fs = Path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = [s.getPath().toString() for s in fs.listStatus(Path(target))
+             if s.getPath().getName().startswith("part-") and s.getPath().getName().endswith(".csv")]
     if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    if fs.exists(Path(target)):
-        fs.delete(Path(target), True)
-    fs.rename(parts[0], Path(target))
-    fs.delete(Path(staging), True)
-    return target
+        raise RuntimeError(f"expected exactly one CSV file in {target}, found {len(parts)}")
+    return parts[0]

@@ -19,8 +19,9 @@ def test_use_case_report_matches_sql(spark):
     assert_same_rows(report, folder, reference_sql("use_case_report"))
     root = f"{job_dir(spark, 'use_case_report')}/{input_tag(folder)}/exports/use_case_report.csv"
     local = root.replace("file:", "")
-    assert os.path.isfile(local)
-    back = read_export(spark, root, report.columns)
+    csv_files = [f for f in os.listdir(local) if f.endswith(".csv")]
+    assert len(csv_files) == 1
+    back = read_export(spark, os.path.join(root, csv_files[0]), report.columns)
     assert normalise(tuple(r) for r in back.collect()) == normalise(tuple(r) for r in report.collect())
 
 
