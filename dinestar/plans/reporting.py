@@ -15,6 +15,13 @@ from dinestar.sources import export_csv, export_single_file, read_export, read_t
 AS_OF = dt.datetime(2025, 2, 1, 0, 0, 0)
 
 
+def _outside_inputs(path: str, tables_dir: str) -> str:
+    """Refuse to write exports into the input folder."""
+    if path.rstrip("/").startswith(tables_dir.rstrip("/") + "/") or path.rstrip("/") == tables_dir.rstrip("/"):
+        raise ValueError(f"export target {path} lies inside the input folder {tables_dir}")
+    return path
+
+
 def build_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The ten answers stacked as text rows (not yet written)."""
     raw = read_table(spark, tables_dir, "listings_raw")
@@ -36,7 +43,7 @@ def build_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_O
 def use_case_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Write the report table (replacing earlier contents) and export it as
     exactly one CSV file next to it; return the written table."""
-    root = f"{job_dir(spark, 'use_case_report')}/{input_tag(tables_dir)}"
+    root = _outside_inputs(f"{job_dir(spark, 'use_case_report')}/{input_tag(tables_dir)}", tables_dir)
     write_table(build_report(spark, tables_dir, as_of), f"{root}/use_case_report")
     report = spark.read.parquet(f"{root}/use_case_report")
     export_single_file(report, f"{root}/exports/use_case_report.csv")
@@ -54,7 +61,7 @@ def export_all(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF)
     star = job_dir(spark, "star_schema_build")
     report = use_case_report(spark, tables_dir, as_of)
     top = A.top_rated(facts, restaurants)
-    out = f"{job_dir(spark, 'export_all')}/{input_tag(tables_dir)}"
+    out = _outside_inputs(f"{job_dir(spark, 'export_all')}/{input_tag(tables_dir)}", tables_dir)
     targets: dict[str, DataFrame] = {
         "top_rated_restaurants.csv": top,
         "top_budget_cuisines.csv": A.budget_cuisines(raw, merge_padded=True, sort=True),
