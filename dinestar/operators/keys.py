@@ -27,9 +27,17 @@ from dinestar.sources.tables import materialize
 
 
 def assign_keys(df: DataFrame, key: str, order_by: list[str], start: int = 1,
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, stage_input: bool = False) -> DataFrame:
     """Add column ``key`` numbering the rows densely from ``start`` in
-    ascending order of ``order_by`` (NULLs first)."""
+    ascending order of ``order_by`` (NULLs first).
+
+    Range partitioning samples its input in a separate pass; with
+    ``stage_input`` the input is first written to the checkpoint folder, so
+    an expensive upstream plan (such as fan-out joins) runs once and the
+    sampling pass only reads the sort columns back.
+    """
+    if stage_input:
+        df = materialize(df, "key-input")
     orders = [F.col(f"`{c}`").asc_nulls_first() for c in order_by]
     # Without an explicit count, adaptive execution sizes the range partitions
     # from the data; it only merges neighbouring ranges, so order is kept.

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dinestar.operators import dimensions as D
-from dinestar.operators.facts import KEYS, MEASURES, lookup_facts, narrow, with_fact_ids
+from dinestar.operators.facts import KEYS, MEASURES, attach_attributes, lookup_facts, narrow, with_fact_ids
 from dinestar.operators.keys import assign_keys, next_key
 from dinestar.operators.analytics import recent_restaurants
 from dinestar.sources import (append_table, read_current, read_table, write_table,
@@ -170,23 +170,22 @@ def _load_against_stored(spark, tables_dir, job, how, skip_null_names) -> DataFr
     facts = lookup_facts(_raw(spark, tables_dir), _stored_dims(spark, tables_dir), how, skip_null_names)
     table = f"{job_dir(spark, job)}/{input_tag(tables_dir)}/fact_restaurant"
     start = next_key(spark.read.parquet(table), "fact_id") if path_exists(spark, table) else 1
-    batch = narrow(with_fact_ids(facts.select(*KEYS, *MEASURES, "_src"), start))
+    batch = narrow(with_fact_ids(facts, start))
     append_table(batch, table)
     return batch
 
 
 def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the four dimensions and the inner-joined fact table from the
-    raw listings, write all five, and return the wide facts."""
+    raw listings, write all five, and return the facts with their members'
+    attributes."""
     raw = _raw(spark, tables_dir)
     root = job_dir(spark, "star_schema_build")
     dims = {}
     for spec, table in zip(D.ALL_DIMENSIONS, ["dim_restaurant", "dim_location", "dim_cuisine", "dim_type"]):
         dims[spec.name] = _write_and_read(D.build_dimension(raw, spec), f"{root}/{table}")
-    wide = with_fact_ids(lookup_facts(raw, dims, "inner"))
-    _write_and_read(wide, f"{root}/fact_restaurant_wide")
-    write_table(narrow(spark.read.parquet(f"{root}/fact_restaurant_wide")), f"{root}/fact_restaurant")
-    return spark.read.parquet(f"{root}/fact_restaurant_wide").select(
+    facts = _write_and_read(narrow(with_fact_ids(lookup_facts(raw, dims, "inner"))), f"{root}/fact_restaurant")
+    return attach_attributes(facts, dims).select(
         "fact_id", *KEYS, "name", "address", "online_order", "book_table", "url", "phone",
         "dishes_liked", "cuisines", "listed_in_type", *MEASURES)
 
@@ -200,17 +199,17 @@ def fact_accumulated(spark: SparkSession, tables_dir: str) -> DataFrame:
     dims = {spec.name: _write_and_read(D.build_dimension(raw, spec), f"{root}/dims_first/{spec.name}")
             for spec in D.ALL_DIMENSIONS}
     table = f"{root}/fact_restaurant"
-    first = with_fact_ids(lookup_facts(raw, dims, "inner"))
-    write_table(first, table)
+    write_table(narrow(with_fact_ids(lookup_facts(raw, dims, "inner"))), table)
     second = with_fact_ids(lookup_facts(raw, dims, "left", skip_null_names=True),
                            next_key(spark.read.parquet(table), "fact_id"))
-    append_table(second, table)
+    append_table(narrow(second), table)
     doubled = {spec.name: _write_and_read(D.append_members(dims[spec.name], raw, spec),
                                           f"{root}/dims_reloaded/{spec.name}")
                for spec in D.ALL_DIMENSIONS}
     third = with_fact_ids(lookup_facts(raw, doubled, "inner"), next_key(spark.read.parquet(table), "fact_id"))
-    append_table(third, table)
-    return spark.read.parquet(table).select(
+    append_table(narrow(third), table)
+    # The reloaded dimensions hold every member of both generations.
+    return attach_attributes(spark.read.parquet(table), doubled).select(
         "name", "url", "phone", "dishes_liked", "cuisines", "listed_in_type", *MEASURES)
 
 
@@ -229,18 +228,21 @@ def fact_incremental_load(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     root = f"{job_dir(spark, 'fact_incremental_load')}/{input_tag(tables_dir)}"
     batch_path = f"{root}/fact_batches/batch={batch_id}"
     if path_exists(spark, f"{batch_path}/_SUCCESS"):
-        return spark.read.parquet(batch_path)
+        current = {spec.name: read_current(spark, f"{root}/dims/{spec.name}") for spec in D.ALL_DIMENSIONS}
+        return _with_member_attributes(spark.read.parquet(batch_path), current)
     merged = merge_dimensions(spark, tables_dir, f"{root}/dims", as_of)
     stored_facts = read_table(spark, tables_dir, "known_facts")
     start = next_key(stored_facts, "fact_id")
     batches = f"{root}/fact_batches"
     if path_exists(spark, batches):
         start = max(start, next_key(spark.read.parquet(batches), "fact_id"))
-    wide = with_fact_ids(lookup_facts(_raw(spark, tables_dir), merged, "inner"), start)
-    out = wide.select("fact_id", *KEYS, "name", "url", "phone", "dishes_liked", "cuisines",
-                      "listed_in_type", *MEASURES)
-    write_table(out, batch_path)
-    return spark.read.parquet(batch_path)
+    write_table(narrow(with_fact_ids(lookup_facts(_raw(spark, tables_dir), merged, "inner"), start)), batch_path)
+    return _with_member_attributes(spark.read.parquet(batch_path), merged)
+
+
+def _with_member_attributes(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    return attach_attributes(facts, dims).select(
+        "fact_id", *KEYS, "name", "url", "phone", "dishes_liked", "cuisines", "listed_in_type", *MEASURES)
 
 
 # ------------------------------------------------------------ load stamps
