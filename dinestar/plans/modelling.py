@@ -256,3 +256,25 @@ def recency_use_case(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
                                D.RESTAURANT, stamp=as_of)
     path = write_version(stamped, f"{job_dir(spark, 'recency_use_case')}/{input_tag(tables_dir)}/dim_restaurant")
     return recent_restaurants(spark.read.parquet(path), as_of)
+
+
+# Jobs of this module, runnable by name.
+JOBS = (
+    "surrogate_keys",
+    "dim_restaurant",
+    "dim_location",
+    "dim_cuisine",
+    "dim_type",
+    "dim_add_column",
+    "dim_backfill",
+    "dim_append_stamped",
+    "dim_reload",
+    "dim_type_append_new",
+    "dimension_upsert",
+    "fact_inner",
+    "fact_left",
+    "fact_accumulated",
+    "star_schema_build",
+    "fact_incremental_load",
+    "recency_use_case",
+)

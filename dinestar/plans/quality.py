@@ -88,3 +88,18 @@ def duplicate_listing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and longest value per raw column."""
     return profiling.raw_column_profile(_raw(spark, tables_dir))
+
+
+# Jobs of this module, runnable by name.
+JOBS = (
+    "audit_phone",
+    "audit_type",
+    "audit_cuisine_pair",
+    "audit_restaurant",
+    "audit_cuisine_exists",
+    "audit_domains",
+    "fact_orphan_keys",
+    "duplicate_dimension_members",
+    "duplicate_listing_report",
+    "raw_column_profile",
+)

@@ -141,3 +141,32 @@ def chain_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cost_band_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings and mean rating per city and cost-for-two band."""
     return A.cost_band_ratings(raw_listings(spark, tables_dir))
+
+
+# Jobs of this module, runnable by name.
+JOBS = (
+    "typed_measures",
+    "cuisine_city_pairs",
+    "cuisines_by_city",
+    "avg_cost_by_type",
+    "budget_cuisines",
+    "budget_cuisines_by_token",
+    "service_count",
+    "missing_phone_count",
+    "service_phone_summary",
+    "both_services",
+    "single_cuisine_cost",
+    "top_cities",
+    "recent_restaurants",
+    "top_rated",
+    "top_rated_names",
+    "stored_rating_by_type",
+    "city_cuisine_cost_profile",
+    "cuisine_cooccurrence",
+    "dish_popularity_shift_by_type",
+    "service_mix_by_city",
+    "top_rated_per_city",
+    "restaurant_listing_rollup",
+    "chain_footprint",
+    "cost_band_ratings",
+)

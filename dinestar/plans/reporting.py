@@ -89,3 +89,10 @@ def export_all(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF)
         row = back.select(F.lit(target).alias("target"), F.col("records").cast("bigint"))
         counts = row if counts is None else counts.unionByName(row)
     return counts
+
+
+# Jobs of this module, runnable by name.
+JOBS = (
+    "use_case_report",
+    "export_all",
+)

@@ -99,3 +99,16 @@ def restaurant_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("url_key")
             .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
                  F.count_distinct("day").alias("snapshots")))
+
+
+# Jobs of this module, runnable by name.
+JOBS = (
+    "stage_manifest",
+    "stage_csv_ingest",
+    "drop_stream_ingest",
+    "drop_validation_report",
+    "streaming_top_cities",
+    "streaming_cuisines_by_city",
+    "snapshot_city_counts_late",
+    "restaurant_first_seen",
+)
