@@ -16,7 +16,7 @@
 Spark's own null-aware anti join needs a broadcast of the subquery (and a
 nested-loop join for row values); these formulations are plain hash/sort
 anti joins that scale with the dimension.  Existence flags are single
-aggregate rows collected to the driver.
+aggregate rows collected to the Spark driver.
 """
 
 from __future__ import annotations
