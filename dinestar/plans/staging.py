@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dinestar.functions import url_key
 from dinestar.session import input_tag, job_dir, warehouse_dir
-from dinestar.sources import read_table, write_table
+from dinestar.sources import read_table, table_path, write_table
 from dinestar.sources.staged_csv import snapshot_day
 from dinestar.streaming import DropIngest
 
@@ -21,10 +21,17 @@ DROPS_TABLE = "listing_drops"
 
 
 def drop_ingest(spark: SparkSession, tables_dir: str, run: bool = True) -> DropIngest:
-    """The ingestion of ``<tables_dir>/listing_drops.parquet`` as a stream,
-    brought up to date when ``run``."""
-    ingest = DropIngest(spark, tables_dir, f"{warehouse_dir(spark)}/drop_ingest/{input_tag(tables_dir)}",
-                        file_glob=f"{DROPS_TABLE}.parquet")
+    """The ingestion of the landing table ``listing_drops`` in
+    ``tables_dir`` as a stream, brought up to date when ``run``.  The table
+    is either one file ``listing_drops.parquet`` or a folder
+    ``listing_drops/`` into which new Parquet files keep landing."""
+    location = table_path(spark, tables_dir, DROPS_TABLE)
+    if location.endswith(".parquet"):
+        landing, pattern = tables_dir, f"{DROPS_TABLE}.parquet"
+    else:
+        landing, pattern = location, "*.parquet"
+    ingest = DropIngest(spark, landing, f"{warehouse_dir(spark)}/drop_ingest/{input_tag(tables_dir)}",
+                        file_glob=pattern)
     if run:
         ingest.run_available()
     return ingest

@@ -1,12 +1,12 @@
 """Reading and writing tables and files."""
 
 from dinestar.sources.tables import (
-    read_table, write_table, append_table, write_version, current_version, read_current,
+    read_table, table_path, write_table, append_table, write_version, current_version, read_current,
     path_exists, materialize,
 )
 from dinestar.sources.csv_files import export_csv, export_single_file, read_export, CSV_WRITE_OPTIONS
 
 __all__ = [
-    "read_table", "write_table", "append_table", "write_version", "current_version",
+    "read_table", "table_path", "write_table", "append_table", "write_version", "current_version",
     "read_current", "path_exists", "materialize", "export_csv", "export_single_file", "read_export", "CSV_WRITE_OPTIONS",
 ]

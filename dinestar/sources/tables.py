@@ -18,9 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Location of table ``name`` in ``folder``: ``<name>.parquet`` (a file
+    or folder) if present, else the folder ``<name>``."""
+    base = f"{folder.rstrip('/')}/{name}"
+    return f"{base}.parquet" if path_exists(spark, f"{base}.parquet") or not path_exists(spark, base) else base
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` from ``folder`` (see :func:`table_path`)."""
+    return spark.read.parquet(table_path(spark, folder, name))
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -148,3 +148,17 @@ def test_stream_restart_and_reupload(spark):
     assert {r.city: r.total_restaurants for r in ingest.city_counts().collect()} == {"North": 1, "East": 2}
     assert ingest.quarantine().count() == 1
     assert ingest.versions().count() == 3
+
+
+def test_landing_folder_layout(spark):
+    """A landing table kept as a folder of Parquet files is ingested like
+    the single-file layout."""
+    folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    os.makedirs(os.path.join(folder, "listing_drops"))
+    table = pq.read_table(os.path.join(tables("sf0.001"), "listing_drops.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(folder, "listing_drops", "a.parquet"))
+    pq.write_table(table.slice(half), os.path.join(folder, "listing_drops", "b.parquet"))
+    got = normalise(tuple(r) for r in staging.drop_stream_ingest(spark, folder).collect())
+    want = normalise(tuple(r) for r in staging.drop_stream_ingest(spark, tables("sf0.001")).collect())
+    assert got == want and len(got) > 0
