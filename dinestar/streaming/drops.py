@@ -28,6 +28,8 @@ the files.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dinestar.functions import norm, split_list
@@ -37,6 +39,11 @@ from dinestar.sources.staged_csv import malformed_rows, parse_files, snapshot_da
 
 ON_TIME_DAYS = 8   # a version is on time before its snapshot day's midnight plus 8 days
 
+# One catch-up at a time per state folder within this application: a stream
+# and its checkpoint must not be run twice concurrently.
+_RUNNING: dict[str, threading.Lock] = {}
+_RUNNING_GUARD = threading.Lock()
+
 
 class DropIngest:
     """Ingestion state for one landing folder, kept under ``state_root``."""
@@ -71,8 +78,11 @@ class DropIngest:
 
     def run_available(self) -> None:
         """Process every file that has landed, then return."""
-        query = self.start()
-        query.awaitTermination()
+        with _RUNNING_GUARD:
+            lock = _RUNNING.setdefault(self.state_root, threading.Lock())
+        with lock:
+            query = self.start()
+            query.awaitTermination()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         root = self.state_root
