@@ -3,11 +3,14 @@
     python -m dinestar list
     python -m dinestar run JOB TABLES_DIR [--show N] [--output PATH]
     python -m dinestar stream TABLES_DIR --every "1 minute"
+    python -m dinestar stream-csv LANDING_DIR STATE_DIR --every "1 minute"
 
 ``run`` prints up to ``--show`` rows of the job's answer and, with
 ``--output``, writes the whole answer as Parquet.  ``stream`` starts the
 continuous ingestion of ``TABLES_DIR/listing_drops`` files and runs until
-stopped; a restart resumes from its checkpoint.
+stopped; a restart resumes from its checkpoint.  ``stream-csv`` does the
+same for staged CSV files landing in ``LANDING_DIR`` (searched recursively),
+keeping its state in ``STATE_DIR``.
 """
 
 from __future__ import annotations
@@ -30,6 +33,10 @@ def main(argv: list[str] | None = None) -> None:
     stream = commands.add_parser("stream")
     stream.add_argument("tables_dir")
     stream.add_argument("--every", default="1 minute")
+    stream_csv = commands.add_parser("stream-csv")
+    stream_csv.add_argument("landing_dir")
+    stream_csv.add_argument("state_dir")
+    stream_csv.add_argument("--every", default="1 minute")
     args = parser.parse_args(argv)
 
     jobs = catalogue()
@@ -43,9 +50,13 @@ def main(argv: list[str] | None = None) -> None:
         if args.output:
             result.write.mode("overwrite").parquet(args.output)
         result.show(args.show, truncate=False)
-    else:
+    elif args.command == "stream":
         from dinestar.plans.staging import drop_ingest
         drop_ingest(spark, args.tables_dir, run=False).start(processing_time=args.every).awaitTermination()
+    else:
+        from dinestar.streaming import DropIngest
+        ingest = DropIngest(spark, args.landing_dir, args.state_dir, csv_files=True)
+        ingest.start(processing_time=args.every).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -73,6 +73,9 @@ def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 numbers.append(i)
                 counts.append(len(fields))
                 values.append(fields)
+        if not paths:
+            continue
         yield pd.DataFrame({"path": paths, "modified_at": pd.Series(stamps, dtype="datetime64[us]"),
                             "record_no": pd.Series(numbers, dtype="int64"),
-                            "n_fields": pd.Series(counts, dtype="int32"), "fields": values})
+                            "n_fields": pd.Series(counts, dtype="int32"),
+                            "fields": pd.Series(values, dtype=object)})

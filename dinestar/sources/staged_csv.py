@@ -79,3 +79,43 @@ def malformed_rows(records: DataFrame) -> DataFrame:
 def snapshot_day(path_col: str = "path") -> F.Column:
     """The date after ``snapshot=`` in a staged path."""
     return F.to_date(F.regexp_extract(F.col(path_col), _SNAPSHOT, 1))
+
+
+def read_csv_files(spark, path: str) -> DataFrame:
+    """CSV files under ``path`` (searched recursively) as landing-table rows:
+    ``path, modified_at, size_bytes, body``, one row per file.  Files are
+    read whole, so quoted line breaks stay inside their records."""
+    files = (spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.csv").load(path))
+    return files_as_drops(files)
+
+
+def files_as_drops(files: DataFrame) -> DataFrame:
+    """Whole-text file rows (``value`` plus Spark's file ``_metadata``) as
+    landing-table rows."""
+    return files.select(F.col("_metadata.file_path").alias("path"),
+                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+                        F.col("_metadata.file_size").alias("size_bytes"),
+                        F.col("value").alias("body"))
+
+
+def load_csv(spark, path: str, fail_on_malformed: bool = False) -> DataFrame:
+    """Listing rows (``path`` plus the seventeen columns) of every CSV file
+    under ``path``, read by the declared schema and never inferred.  A
+    record with another field count is set aside, or, with
+    ``fail_on_malformed``, stops the load."""
+    records = parse_files(read_csv_files(spark, path))
+    if fail_on_malformed:
+        bad = malformed_rows(records).select("path", "record_no", "n_fields").first()
+        if bad is not None:
+            raise ValueError(f"record {bad['record_no']} of {bad['path']} has {bad['n_fields']} fields, "
+                             f"expected {len(LISTING_COLUMNS)}")
+    return listing_rows(records)
+
+
+def file_manifest(spark, prefix: str) -> DataFrame:
+    """The files under ``prefix`` (recursively): ``path, length,
+    modified_at``.  Only file metadata is read, never contents."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(prefix)
+             .select("path", "length", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")))
+    return files

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from dinestar.functions import norm, split_list
 from dinestar.schemas import DROPS_SCHEMA, LISTING_COLUMNS as _COLUMNS
 from dinestar.sources import path_exists
-from dinestar.sources.staged_csv import malformed_rows, parse_files, snapshot_day
+from dinestar.sources.staged_csv import files_as_drops, malformed_rows, parse_files, snapshot_day
 
 ON_TIME_DAYS = 8   # a version is on time before its snapshot day's midnight plus 8 days
 
@@ -49,21 +49,28 @@ class DropIngest:
     """Ingestion state for one landing folder, kept under ``state_root``."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, state_root: str,
-                 file_glob: str = "*.parquet", files_per_trigger: int | None = None):
+                 file_glob: str = "*.parquet", files_per_trigger: int | None = None,
+                 csv_files: bool = False):
+        """``landing_dir`` holds either Parquet files of landing-table rows
+        or, with ``csv_files``, the staged CSV files themselves."""
         self.spark = spark
         self.landing_dir = landing_dir
         self.state_root = state_root.rstrip("/")
-        self.file_glob = file_glob
+        self.file_glob = file_glob if not (csv_files and file_glob == "*.parquet") else "*.csv"
         self.files_per_trigger = files_per_trigger
+        self.csv_files = csv_files
 
     # ------------------------------------------------------------ running
 
     def stream(self) -> DataFrame:
-        reader = (self.spark.readStream.schema(DROPS_SCHEMA)
-                  .option("pathGlobFilter", self.file_glob))
+        reader = self.spark.readStream.option("pathGlobFilter", self.file_glob)
         if self.files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.files_per_trigger))
-        return reader.parquet(self.landing_dir)
+        if self.csv_files:
+            files = (reader.format("text").option("wholetext", "true")
+                     .option("recursiveFileLookup", "true").load(self.landing_dir))
+            return files_as_drops(files)
+        return reader.schema(DROPS_SCHEMA).parquet(self.landing_dir)
 
     def start(self, processing_time: str | None = None):
         """Start the stream.  Without ``processing_time`` it processes what

@@ -162,3 +162,38 @@ def test_landing_folder_layout(spark):
     got = normalise(tuple(r) for r in staging.drop_stream_ingest(spark, folder).collect())
     want = normalise(tuple(r) for r in staging.drop_stream_ingest(spark, tables("sf0.001")).collect())
     assert got == want and len(got) > 0
+
+
+def _write_csv_files(folder):
+    """Made-up staged CSV files: one clean, one with a malformed record."""
+    os.makedirs(os.path.join(folder, "snapshot=2024-02-01"))
+    row = lambda url: f'{url},"1, Main Road",N,Yes,No,4.0/5,10,"111\r\n222",L,T,,"A, B",300,[],[],Delivery,East'
+    with open(os.path.join(folder, "snapshot=2024-02-01", "a.csv"), "w", newline="") as f:
+        f.write("﻿" + HEADER + "\r\n" + row("u1") + "\r\n" + row("u2") + "\n\n")
+    with open(os.path.join(folder, "snapshot=2024-02-01", "b.csv"), "w", newline="") as f:
+        f.write(HEADER + "\n" + row("u3") + "\nonly,three,fields\n")
+
+
+def test_load_csv_files(spark):
+    from dinestar.sources.staged_csv import file_manifest, load_csv
+    folder = tempfile.mkdtemp(prefix="stage-", dir="/tmp")
+    _write_csv_files(folder)
+    rows = load_csv(spark, folder).collect()
+    assert sorted(r.url for r in rows) == ["u1", "u2", "u3"]
+    assert {r.phone for r in rows} == {"111\r\n222"} and {r.address for r in rows} == {"1, Main Road"}
+    assert {r.dish_liked for r in rows} == {None}
+    with pytest.raises(ValueError):
+        load_csv(spark, folder, fail_on_malformed=True)
+    manifest = file_manifest(spark, folder).collect()
+    assert sorted(os.path.basename(r.path) for r in manifest) == ["a.csv", "b.csv"]
+
+
+def test_stream_csv_files(spark):
+    folder = tempfile.mkdtemp(prefix="stage-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    _write_csv_files(folder)
+    ingest = DropIngest(spark, folder, state, csv_files=True)
+    ingest.run_available()
+    assert sorted(r.url for r in ingest.listings().collect()) == ["u1", "u2", "u3"]
+    assert ingest.quarantine().count() == 1
+    assert {r.city: r.total_restaurants for r in ingest.city_counts().collect()} == {"East": 3}
