@@ -67,3 +67,9 @@ def test_fact_incremental_load_is_idempotent(spark):
     rows = sorted(tuple(r) for r in first.collect())
     again = sorted(tuple(r) for r in modelling.fact_incremental_load(spark, folder).collect())
     assert rows == again
+
+
+def test_star_schema_build_matches_sql_with_ids(spark):
+    for sf in ("sf0.01", "odd"):
+        folder = tables(sf)
+        assert_same_rows(modelling.star_schema_build(spark, folder), folder, reference_sql("star_schema_build"))
