@@ -173,3 +173,11 @@ def test_review_classifier_beats_mean(spark):
     ev = _evaluation(spark, "review_rating_classifier", folder)
     assert ev.holdout_mae <= 0.8 * ev.baseline_mae
     assert scored.where((F.col("predicted_stars") * 2) % 1 != 0).count() == 0
+
+
+def test_review_entries_match_sql(spark):
+    from dinestar.plans import reference_sql
+    from tests.compare import assert_same_rows
+    for sf in ("sf0.01", "odd"):
+        folder = tables(sf)
+        assert_same_rows(insights.review_entries(spark, folder), folder, reference_sql("review_entries"))
