@@ -181,3 +181,12 @@ def test_review_entries_match_sql(spark):
     for sf in ("sf0.01", "odd"):
         folder = tables(sf)
         assert_same_rows(insights.review_entries(spark, folder), folder, reference_sql("review_entries"))
+
+
+def test_entity_resolution_matches_sql(spark):
+    from dinestar.plans import reference_sql
+    from tests.compare import assert_same_rows
+    for sf in ("sf0.01", "odd"):
+        folder = tables(sf)
+        assert_same_rows(insights.restaurant_entity_resolution(spark, folder), folder,
+                         reference_sql("restaurant_entity_resolution"))
