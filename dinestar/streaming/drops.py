@@ -97,7 +97,7 @@ class DropIngest:
         parsed_path = f"{root}/parsed/batch={batch_id}"
         parse_files(drops).write.mode("overwrite").parquet(parsed_path)
         parsed = self.spark.read.parquet(parsed_path)
-        rows = parsed.where(F.size("fields") == 17).select(
+        rows = parsed.where(F.col("n_fields") == len(_COLUMNS)).select(
             "path", "modified_at", *[F.col("fields")[i].alias(c) for i, c in enumerate(_COLUMNS)])
         (rows.where(F.col("listed_in_city").isNotNull())
          .groupBy("path", "modified_at", F.col("listed_in_city").alias("city"))
@@ -110,8 +110,8 @@ class DropIngest:
          .agg(F.count(F.lit(1)).alias("total_orders"))
          .write.mode("overwrite").parquet(f"{root}/cuisine_counts/batch={batch_id}"))
         counts = parsed.groupBy("path", "modified_at").agg(
-            F.count_if(F.col("n_fields") == 17).alias("records"),
-            F.count_if(F.col("n_fields") != 17).alias("malformed"))
+            F.count_if(F.col("n_fields") == len(_COLUMNS)).alias("records"),
+            F.count_if(F.col("n_fields") != len(_COLUMNS)).alias("malformed"))
         versions = (drops.select("path", "modified_at", "size_bytes",
                                  (F.col("size_bytes") == F.octet_length("body")).alias("size_matches"))
                     .join(counts, ["path", "modified_at"], "left")
@@ -125,9 +125,22 @@ class DropIngest:
 
     # ------------------------------------------------------------ views
 
+    # Schemas of the per-batch outputs, for reading before anything landed.
+    _EMPTY = {
+        "parsed": "path string, modified_at timestamp_ntz, record_no bigint, n_fields int, "
+                  "fields array<string>, batch int",
+        "city_counts": "path string, modified_at timestamp_ntz, city string, records bigint, batch int",
+        "cuisine_counts": "path string, modified_at timestamp_ntz, city string, cuisine string, "
+                          "total_orders bigint, batch int",
+    }
+
     def _read(self, name: str) -> DataFrame | None:
         path = f"{self.state_root}/{name}"
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+        if path_exists(self.spark, path):
+            return self.spark.read.parquet(path)
+        if name in self._EMPTY:
+            return self.spark.createDataFrame([], self._EMPTY[name])
+        return None
 
     def versions(self) -> DataFrame:
         """Committed file versions, each once (the first batch that brought
@@ -156,7 +169,7 @@ class DropIngest:
     def listings(self) -> DataFrame:
         """Well-formed records of each path's current version."""
         parsed = self._current("parsed")
-        return parsed.where(F.size("fields") == 17).select(
+        return parsed.where(F.col("n_fields") == len(_COLUMNS)).select(
             "path", *[F.col("fields")[i].alias(c) for i, c in enumerate(_COLUMNS)])
 
     def quarantine(self) -> DataFrame:

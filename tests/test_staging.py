@@ -197,3 +197,13 @@ def test_stream_csv_files(spark):
     assert sorted(r.url for r in ingest.listings().collect()) == ["u1", "u2", "u3"]
     assert ingest.quarantine().count() == 1
     assert {r.city: r.total_restaurants for r in ingest.city_counts().collect()} == {"East": 3}
+
+
+def test_views_before_anything_landed(spark):
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    ingest = DropIngest(spark, landing, state)
+    assert ingest.listings().count() == 0
+    assert ingest.city_counts().count() == 0
+    assert ingest.snapshot_city_counts().count() == 0
+    assert ingest.versions().count() == 0
