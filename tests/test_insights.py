@@ -10,6 +10,7 @@ import os
 import re
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from dinestar.operators import history, reviews
@@ -38,8 +39,9 @@ def test_approx_distinct_within_five_percent(spark):
         assert abs(got[city] - len(urls)) <= 0.05 * len(urls)
 
 
-def test_cost_quantiles_within_rank_error(spark):
-    folder = tables("odd")
+@pytest.mark.parametrize("sf", ["odd", "sf0.1"])
+def test_cost_quantiles_within_rank_error(spark, sf):
+    folder = tables(sf)
     number = re.compile(r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$")
     costs = collections.defaultdict(list)
     for r in _raw_rows(folder):
