@@ -17,18 +17,17 @@ _QUOTED = re.compile(r'"((?:[^"]+|"")*)"')
 _UNQUOTED = re.compile(r'(?:[^,\r\n]|\r(?!\n))*')
 
 
-def split_records(text: str) -> list[list[str | None]]:
-    """Split one CSV body into records of fields, header and empty lines
-    removed.  Malformed quoting is read leniently: text after a closing quote
-    is kept up to the next separator, and an unclosed quote runs to the end
-    of the file."""
+def iter_records(text: str) -> Iterator[list[str | None]]:
+    """Yield the records of one CSV body as lists of fields, the header
+    included and empty lines skipped.  Malformed quoting is read leniently:
+    text after a closing quote is kept up to the next separator, and an
+    unclosed quote runs to the end of the file."""
     if text is None:
-        return []
+        return
     if text.startswith("\ufeff"):
         text = text[1:]
     n = len(text)
     pos = 0
-    records: list[list[str | None]] = []
     while pos < n:
         fields: list[str | None] = []
         start = pos
@@ -59,23 +58,44 @@ def split_records(text: str) -> list[list[str | None]]:
         if pos < n:
             pos += 2 if text.startswith("\r\n", pos) else 1
         if not empty_line:
-            records.append(fields)
-    return records[1:]
+            yield fields
+
+
+def split_records(text: str) -> list[list[str | None]]:
+    """The records of one CSV body after its header line."""
+    return list(iter_records(text))[1:]
+
+
+# Records per Arrow batch handed back to Spark, so a very large file is
+# returned in bounded pieces.
+CHUNK = 20000
 
 
 def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: one output row per record of every file."""
+    columns: dict[str, list] = {"path": [], "modified_at": [], "record_no": [], "n_fields": [], "fields": []}
+
+    def frame() -> pd.DataFrame:
+        out = pd.DataFrame({"path": columns["path"],
+                            "modified_at": pd.Series(columns["modified_at"], dtype="datetime64[us]"),
+                            "record_no": pd.Series(columns["record_no"], dtype="int64"),
+                            "n_fields": pd.Series(columns["n_fields"], dtype="int32"),
+                            "fields": pd.Series(columns["fields"], dtype=object)})
+        for values in columns.values():
+            values.clear()
+        return out
+
     for pdf in batches:
-        paths, stamps, numbers, counts, values = [], [], [], [], []
         for path, stamp, body in zip(pdf["path"], pdf["modified_at"], pdf["body"]):
-            for i, fields in enumerate(split_records(body), start=1):
-                paths.append(path)
-                stamps.append(stamp)
-                numbers.append(i)
-                counts.append(len(fields))
-                values.append(fields)
-        if not paths:
-            continue
-        yield pd.DataFrame({"path": paths, "modified_at": pd.Series(stamps, dtype="datetime64[us]"),
-                            "record_no": pd.Series(numbers, dtype="int64"),
-                            "n_fields": pd.Series(counts, dtype="int32"),
-                            "fields": pd.Series(values, dtype=object)})
+            records = iter_records(body)
+            next(records, None)
+            for i, fields in enumerate(records, start=1):
+                columns["path"].append(path)
+                columns["modified_at"].append(stamp)
+                columns["record_no"].append(i)
+                columns["n_fields"].append(len(fields))
+                columns["fields"].append(fields)
+                if len(columns["path"]) >= CHUNK:
+                    yield frame()
+    if columns["path"]:
+        yield frame()
