@@ -9,11 +9,11 @@ backfilled dimension, merged dimensions - are written as new versions
 from __future__ import annotations
 
 import datetime as dt
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from dinestar.operators import dimensions as D
 from dinestar.operators.facts import KEYS, MEASURES, attach_attributes, lookup_facts, narrow, with_fact_ids
-from dinestar.operators.keys import assign_keys, next_key
+from dinestar.operators.keys import next_key
 from dinestar.operators.analytics import recent_restaurants
 from dinestar.sources import (append_table, read_current, read_table, write_table,
                               write_version, path_exists)

@@ -30,7 +30,6 @@ from pyspark.sql import types as T
 
 from dinestar.schemas import LISTING_COLUMNS
 from dinestar.sources import csv_tokenizer
-from dinestar.sources.csv_tokenizer import split_records
 
 cloudpickle.register_pickle_by_value(csv_tokenizer)
 
