@@ -15,8 +15,8 @@ from dinestar.operators import dimensions as D
 from dinestar.operators.facts import KEYS, MEASURES, attach_attributes, lookup_facts, narrow, with_fact_ids
 from dinestar.operators.keys import next_key
 from dinestar.operators.analytics import recent_restaurants
-from dinestar.sources import (append_table, read_current, read_table, write_table,
-                              write_version, path_exists)
+from dinestar.sources import (append_table, content_tag, path_exists, read_current, read_table,
+                              table_path, write_table, write_version)
 from dinestar.session import input_tag, job_dir
 
 AS_OF = dt.datetime(2025, 2, 1, 0, 0, 0)
@@ -222,9 +222,11 @@ def fact_incremental_load(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     The fact table is the stored facts plus one folder per loaded batch; a
     batch folder is complete once its ``_SUCCESS`` marker exists, so a rerun
     or restart of a loaded batch appends nothing and returns the rows it
-    appended before.
+    appended before.  Unless given, a batch is identified by its raw
+    listings' files (names, sizes and modification times), so new files at
+    the same location form a new batch.
     """
-    batch_id = batch_id or input_tag(tables_dir + "/listings_raw.parquet")
+    batch_id = batch_id or content_tag(spark, table_path(spark, tables_dir, "listings_raw"))
     root = f"{job_dir(spark, 'fact_incremental_load')}/{input_tag(tables_dir)}"
     batch_path = f"{root}/fact_batches/batch={batch_id}"
     if path_exists(spark, f"{batch_path}/_SUCCESS"):

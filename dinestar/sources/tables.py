@@ -101,3 +101,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession)}/dinestar/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def content_tag(spark: SparkSession, path: str) -> str:
+    """A tag that changes when the files under ``path`` change: a hash of
+    the path with every file's name, size and modification time (listing
+    metadata only; no file is read)."""
+    import hashlib
+    fs, hpath, _ = _fs(spark, path)
+    entries = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    digest = hashlib.sha1(path.rstrip("/").encode())
+    for entry in sorted(entries):
+        digest.update(entry.encode())
+    return digest.hexdigest()[:16]

@@ -73,3 +73,24 @@ def test_star_schema_build_matches_sql_with_ids(spark):
     for sf in ("sf0.01", "odd"):
         folder = tables(sf)
         assert_same_rows(modelling.star_schema_build(spark, folder), folder, reference_sql("star_schema_build"))
+
+
+def test_new_batch_at_same_location_is_loaded(spark):
+    import shutil
+    import tempfile
+    import time
+    folder = tempfile.mkdtemp(prefix="batches-", dir="/tmp")
+    source = tables("sf0.001")
+    for name in ("known_restaurants", "known_phones", "known_cuisine_pairs", "known_types", "known_facts",
+                 "listings_raw"):
+        shutil.copy(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+    first = modelling.fact_incremental_load(spark, folder)
+    first_max = first.agg(F.max("fact_id")).first()[0]
+    time.sleep(1.1)
+    raw = spark.read.parquet(f"{source}/listings_raw.parquet")
+    raw.limit(50).toPandas().to_parquet(f"{folder}/listings_raw.parquet")
+    second = modelling.fact_incremental_load(spark, folder)
+    assert second.count() > 0
+    assert second.agg(F.min("fact_id")).first()[0] > first_max
+    assert sorted(tuple(r) for r in modelling.fact_incremental_load(spark, folder).collect()) == \
+        sorted(tuple(r) for r in second.collect())
