@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dinestar.functions import url_key
 from dinestar.session import input_tag, job_dir, warehouse_dir
-from dinestar.sources import read_table, table_path, write_table
+from dinestar.sources import content_tag, read_table, table_path, write_table
 from dinestar.sources.staged_csv import snapshot_day
 from dinestar.streaming import DropIngest
 
@@ -27,11 +27,13 @@ def drop_ingest(spark: SparkSession, tables_dir: str, run: bool = True) -> DropI
     ``listing_drops/`` into which new Parquet files keep landing."""
     location = table_path(spark, tables_dir, DROPS_TABLE)
     if location.endswith(".parquet"):
-        landing, pattern = tables_dir, f"{DROPS_TABLE}.parquet"
+        # One file holding the whole table: a replaced file is a new table
+        # (the stream never re-reads a file name it has seen), so the state
+        # is keyed by the file's content.
+        landing, pattern, tag = tables_dir, f"{DROPS_TABLE}.parquet", content_tag(spark, location)
     else:
-        landing, pattern = location, "*.parquet"
-    ingest = DropIngest(spark, landing, f"{warehouse_dir(spark)}/drop_ingest/{input_tag(tables_dir)}",
-                        file_glob=pattern)
+        landing, pattern, tag = location, "*.parquet", input_tag(tables_dir)
+    ingest = DropIngest(spark, landing, f"{warehouse_dir(spark)}/drop_ingest/{tag}", file_glob=pattern)
     if run:
         ingest.run_available()
     return ingest
