@@ -15,6 +15,7 @@ from dinestar.operators import dimensions as D
 from dinestar.operators.facts import KEYS, MEASURES, attach_attributes, lookup_facts, narrow, with_fact_ids
 from dinestar.operators.keys import next_key
 from dinestar.operators.analytics import recent_restaurants
+from dinestar.plans.concurrency import run_together
 from dinestar.sources import (append_table, content_tag, path_exists, read_current, read_table,
                               table_path, write_table, write_version)
 from dinestar.session import input_tag, job_dir
@@ -104,12 +105,14 @@ def dim_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     stored = _stored_dims(spark, tables_dir)
     root = f"{job_dir(spark, 'dim_reload')}/{input_tag(tables_dir)}"
-    parts = []
-    for spec in D.ALL_DIMENSIONS:
+
+    def reload(spec: D.DimensionSpec) -> DataFrame:
         dim = stored[spec.name].select(spec.key, *spec.stored)
-        reloaded = D.append_members(dim, raw, spec)
-        path = write_version(reloaded, f"{root}/{spec.name}")
-        parts.append(D.long_form(spark.read.parquet(path), spec))
+        path = write_version(D.append_members(dim, raw, spec), f"{root}/{spec.name}")
+        return D.long_form(spark.read.parquet(path), spec)
+
+    done = run_together({spec.name: (lambda spec=spec: reload(spec)) for spec in D.ALL_DIMENSIONS})
+    parts = [done[spec.name] for spec in D.ALL_DIMENSIONS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -143,14 +146,15 @@ def merge_dimensions(spark: SparkSession, tables_dir: str, root: str,
     ``root`` (the stored tables the first time) and write new versions."""
     raw = _raw(spark, tables_dir)
     stored = _stored_dims(spark, tables_dir)
-    merged = {}
-    for spec in D.ALL_DIMENSIONS:
+
+    def merge(spec: D.DimensionSpec) -> DataFrame:
         current = read_current(spark, f"{root}/{spec.name}")
         if current is None:
             current = stored[spec.name]
         out = D.upsert_members(current, raw, spec, stamp=as_of if spec is D.RESTAURANT else None)
-        merged[spec.name] = spark.read.parquet(write_version(out, f"{root}/{spec.name}"))
-    return merged
+        return spark.read.parquet(write_version(out, f"{root}/{spec.name}"))
+
+    return run_together({spec.name: (lambda spec=spec: merge(spec)) for spec in D.ALL_DIMENSIONS})
 
 
 # ------------------------------------------------------------ facts
@@ -181,9 +185,10 @@ def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     attributes."""
     raw = _raw(spark, tables_dir)
     root = job_dir(spark, "star_schema_build")
-    dims = {}
-    for spec, table in zip(D.ALL_DIMENSIONS, ["dim_restaurant", "dim_location", "dim_cuisine", "dim_type"]):
-        dims[spec.name] = _write_and_read(D.build_dimension(raw, spec), f"{root}/{table}")
+    tables = dict(zip([s.name for s in D.ALL_DIMENSIONS], ["dim_restaurant", "dim_location", "dim_cuisine", "dim_type"]))
+    dims = run_together({spec.name: (lambda spec=spec: _write_and_read(D.build_dimension(raw, spec),
+                                                                       f"{root}/{tables[spec.name]}"))
+                         for spec in D.ALL_DIMENSIONS})
     facts = _write_and_read(narrow(with_fact_ids(lookup_facts(raw, dims, "inner"))), f"{root}/fact_restaurant")
     return attach_attributes(facts, dims).select(
         "fact_id", *KEYS, "name", "address", "online_order", "book_table", "url", "phone",
@@ -196,16 +201,17 @@ def fact_accumulated(spark: SparkSession, tables_dir: str) -> DataFrame:
     dimensions.  Returns the accumulated facts' attributes and measures."""
     raw = _raw(spark, tables_dir)
     root = f"{job_dir(spark, 'fact_accumulated')}/{input_tag(tables_dir)}"
-    dims = {spec.name: _write_and_read(D.build_dimension(raw, spec), f"{root}/dims_first/{spec.name}")
-            for spec in D.ALL_DIMENSIONS}
+    dims = run_together({spec.name: (lambda spec=spec: _write_and_read(D.build_dimension(raw, spec),
+                                                                       f"{root}/dims_first/{spec.name}"))
+                         for spec in D.ALL_DIMENSIONS})
     table = f"{root}/fact_restaurant"
     write_table(narrow(with_fact_ids(lookup_facts(raw, dims, "inner"))), table)
     second = with_fact_ids(lookup_facts(raw, dims, "left", skip_null_names=True),
                            next_key(spark.read.parquet(table), "fact_id"))
     append_table(narrow(second), table)
-    doubled = {spec.name: _write_and_read(D.append_members(dims[spec.name], raw, spec),
-                                          f"{root}/dims_reloaded/{spec.name}")
-               for spec in D.ALL_DIMENSIONS}
+    doubled = run_together({spec.name: (lambda spec=spec: _write_and_read(D.append_members(dims[spec.name], raw, spec),
+                                                                          f"{root}/dims_reloaded/{spec.name}"))
+                            for spec in D.ALL_DIMENSIONS})
     third = with_fact_ids(lookup_facts(raw, doubled, "inner"), next_key(spark.read.parquet(table), "fact_id"))
     append_table(narrow(third), table)
     # The reloaded dimensions hold every member of both generations.
