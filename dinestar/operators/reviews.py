@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from dinestar.sources.tables import spread_small
+
 _STARS = r"""(?:'Rated ([0-9]+(?:\.[0-9]+)?)'|"Rated ([0-9]+(?:\.[0-9]+)?)")"""
 _TEXT = r"""(?:'RATED([^']*)'|"RATED([^"]*)")"""
 ITEM = rf"\({_STARS}, {_TEXT}\)"
@@ -23,7 +25,7 @@ _LEADING = r"^(?: |\r|\n|\\n)+"
 
 def review_entries(raw: DataFrame) -> DataFrame:
     """One row per review: url, review_no (1-based), stars, text."""
-    lists = raw.where(F.col("reviews_list").rlike(LIST)).select(
+    lists = spread_small(raw.select("url", "reviews_list")).where(F.col("reviews_list").rlike(LIST)).select(
         "url", F.regexp_extract_all("reviews_list", F.lit(ITEM), 0).alias("items"))
     items = lists.select("url", F.posexplode("items").alias("pos", "item"))
     stars = F.coalesce(F.nullif(F.regexp_extract("item", ITEM, 1), F.lit("")),
