@@ -5,14 +5,18 @@ connected components.  Components are found by alternating minimum-label
 propagation, expressed as DataFrame aggregations:
 
 * each number takes the smallest label of the urls carrying it;
-* each url takes the smallest label of its numbers (or keeps its own).
+* each url takes the smallest label of its numbers (or keeps its own);
+* each url then also takes its label's own label when smaller (pointer
+  jumping): a label is always a url of the same component, so this only
+  shortcuts, and it halves the length of label chains every round.
 
 Labels start as the url keys themselves, so a component's final label is
 its smallest url key.  Each round is two partially aggregated group-bys and
 one join; a number shared by a huge chain costs one partial minimum per task
 before the shuffle, and the join back is split by adaptive skew handling.
-Rounds repeat until no label changes (the number of rounds follows the
-graph's diameter, with no cap); every round's labels are written to the
+Rounds repeat until no label changes, with no cap; thanks to pointer
+jumping the number of rounds grows with the logarithm of the longest chain
+rather than with the chain itself; every round's labels are written to the
 shared checkpoint folder so lineage stays short and lost executors only redo
 one round.
 """
@@ -43,10 +47,15 @@ def connected_urls(raw: DataFrame) -> DataFrame:
                          .groupBy("number").agg(F.min("label").alias("label")))
         proposed = (edges.join(number_labels, "number")
                     .groupBy("url_key").agg(F.min("label").alias("proposed")))
+        stepped = (labels.join(proposed, "url_key", "left")
+                   .select("url_key", F.col("label").alias("before"),
+                           F.least("label", F.coalesce("proposed", "label")).alias("label")))
+        jumped = stepped.join(stepped.select(F.col("url_key").alias("label"), F.col("label").alias("via")),
+                              "label", "left")
         updated = materialize(
-            labels.join(proposed, "url_key", "left")
-            .select("url_key", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                    (F.coalesce("proposed", "label") < F.col("label")).alias("changed")), "labels")
+            jumped.select("url_key", F.least("label", F.coalesce("via", "label")).alias("label"),
+                          (F.least("label", F.coalesce("via", "label")) < F.col("before")).alias("changed")),
+            "labels")
         changed = updated.where("changed").limit(1).count()
         labels = updated.select("url_key", "label")
         if changed == 0:

@@ -192,3 +192,13 @@ def test_entity_resolution_matches_sql(spark):
         folder = tables(sf)
         assert_same_rows(insights.restaurant_entity_resolution(spark, folder), folder,
                          reference_sql("restaurant_entity_resolution"))
+
+
+def test_entity_resolution_long_chain(spark):
+    from dinestar.operators import entities
+    # Made-up listings: url i shares a number with url i+1, a chain of 60.
+    rows = [(f"u{i:03d}", f"{10000000 + i}\n{10000000 + i + 1}") for i in range(60)] + [("lone", None)]
+    got = {r.url_key: (r.cluster_key, r.cluster_size)
+           for r in entities.connected_urls(spark.createDataFrame(rows, "url string, phone string")).collect()}
+    assert got["lone"] == ("lone", 1)
+    assert {v for k, v in got.items() if k != "lone"} == {("u000", 60)}
