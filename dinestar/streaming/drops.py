@@ -8,10 +8,10 @@ Each micro-batch is handled by ``foreachBatch``:
 1. every file version in the batch is tokenised once and its records are
    written to ``parsed/batch=<id>``;
 2. small per-version contributions are derived from them and written to
-   ``city_counts/``, ``cuisine_counts/`` and ``day_city_counts/`` under the
-   same batch id;
+   ``city_counts/`` and ``cuisine_counts/`` under the same batch id;
 3. the batch's version list (sizes, record counts, lateness) is written to
-   ``versions/batch=<id>`` last - it is the batch's commit marker.
+   ``versions/batch=<id>`` - it is the batch's commit marker;
+4. the current totals are refreshed as new versions under ``current/``.
 
 Every write overwrites its own ``batch=<id>`` folder, so a micro-batch that
 is replayed after a failure replaces its earlier partial output instead of
@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dinestar.functions import norm, split_list
 from dinestar.schemas import DROPS_SCHEMA, LISTING_COLUMNS as _COLUMNS
-from dinestar.sources import path_exists
+from dinestar.sources import path_exists, read_current, write_version
 from dinestar.sources.staged_csv import files_as_drops, malformed_rows, parse_files, snapshot_day
 
 ON_TIME_DAYS = 8   # a version is on time before its snapshot day's midnight plus 8 days
@@ -122,6 +122,24 @@ class DropIngest:
                     .withColumn("on_time", F.col("modified_at") <
                                 F.timestamp_add("DAY", F.lit(ON_TIME_DAYS), F.col("snapshot_day").cast("timestamp_ntz"))))
         versions.write.mode("overwrite").parquet(f"{root}/versions/batch={batch_id}")
+        self.refresh_totals()
+
+    def refresh_totals(self) -> None:
+        """Write the current totals as new versions under ``current/``, so
+        readers get up-to-date counts after every micro-batch without
+        recomputing them.  The totals are small (one row per city, city and
+        cuisine, or day and city); they are recomputed from the per-version
+        contributions, so a refresh missed by a crash is made good by the
+        next one."""
+        for name, totals in (("city_counts", self.city_counts()),
+                             ("cuisine_counts", self.cuisine_counts()),
+                             ("snapshot_city_counts", self.snapshot_city_counts())):
+            write_version(totals.coalesce(1), f"{self.state_root}/current/{name}")
+
+    def current_totals(self, name: str) -> DataFrame | None:
+        """The latest refreshed totals ``name`` (``city_counts``,
+        ``cuisine_counts`` or ``snapshot_city_counts``), if any."""
+        return read_current(self.spark, f"{self.state_root}/current/{name}")
 
     # ------------------------------------------------------------ views
 

@@ -145,6 +145,8 @@ def test_stream_restart_and_reupload(spark):
     rows = sorted((r.path[-5:], r.url, r.listed_in_city) for r in ingest.listings().collect())
     assert rows == [("a.csv", "u9", "North"), ("b.csv", "u3", "East"), ("b.csv", "u3", "East")]
     assert {r.city: r.total_restaurants for r in ingest.city_counts().collect()} == {"North": 1, "East": 2}
+    refreshed = ingest.current_totals("city_counts")
+    assert {r.city: r.total_restaurants for r in refreshed.collect()} == {"North": 1, "East": 2}
     assert ingest.quarantine().count() == 1
     assert ingest.versions().count() == 3
 
