@@ -52,10 +52,11 @@ def main(argv: list[str] | None = None) -> None:
         result.show(args.show, truncate=False)
     elif args.command == "stream":
         from dinestar.plans.staging import drop_ingest
-        drop_ingest(spark, args.tables_dir, run=False).start(processing_time=args.every).awaitTermination()
+        ingest = drop_ingest(spark, args.tables_dir, run=False, keep_totals=True)
+        ingest.start(processing_time=args.every).awaitTermination()
     else:
         from dinestar.streaming import DropIngest
-        ingest = DropIngest(spark, args.landing_dir, args.state_dir, csv_files=True)
+        ingest = DropIngest(spark, args.landing_dir, args.state_dir, csv_files=True, keep_totals=True)
         ingest.start(processing_time=args.every).awaitTermination()
 
 

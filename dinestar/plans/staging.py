@@ -20,7 +20,7 @@ from dinestar.streaming import DropIngest
 DROPS_TABLE = "listing_drops"
 
 
-def drop_ingest(spark: SparkSession, tables_dir: str, run: bool = True) -> DropIngest:
+def drop_ingest(spark: SparkSession, tables_dir: str, run: bool = True, keep_totals: bool = False) -> DropIngest:
     """The ingestion of the landing table ``listing_drops`` in
     ``tables_dir`` as a stream, brought up to date when ``run``.  The table
     is either one file ``listing_drops.parquet`` or a folder
@@ -33,7 +33,8 @@ def drop_ingest(spark: SparkSession, tables_dir: str, run: bool = True) -> DropI
         landing, pattern, tag = tables_dir, f"{DROPS_TABLE}.parquet", content_tag(spark, location)
     else:
         landing, pattern, tag = location, "*.parquet", input_tag(tables_dir)
-    ingest = DropIngest(spark, landing, f"{warehouse_dir(spark)}/drop_ingest/{tag}", file_glob=pattern)
+    ingest = DropIngest(spark, landing, f"{warehouse_dir(spark)}/drop_ingest/{tag}", file_glob=pattern,
+                        keep_totals=keep_totals)
     if run:
         ingest.run_available()
     return ingest

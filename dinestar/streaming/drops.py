@@ -11,7 +11,8 @@ Each micro-batch is handled by ``foreachBatch``:
    ``city_counts/`` and ``cuisine_counts/`` under the same batch id;
 3. the batch's version list (sizes, record counts, lateness) is written to
    ``versions/batch=<id>`` - it is the batch's commit marker;
-4. the current totals are refreshed as new versions under ``current/``.
+4. optionally, the current totals are refreshed as new versions under
+   ``current/``.
 
 Every write overwrites its own ``batch=<id>`` folder, so a micro-batch that
 is replayed after a failure replaces its earlier partial output instead of
@@ -50,15 +51,18 @@ class DropIngest:
 
     def __init__(self, spark: SparkSession, landing_dir: str, state_root: str,
                  file_glob: str = "*.parquet", files_per_trigger: int | None = None,
-                 csv_files: bool = False):
+                 csv_files: bool = False, keep_totals: bool = False):
         """``landing_dir`` holds either Parquet files of landing-table rows
-        or, with ``csv_files``, the staged CSV files themselves."""
+        or, with ``csv_files``, the staged CSV files themselves.  With
+        ``keep_totals`` every micro-batch also refreshes the current totals
+        under ``current/`` for readers that poll them."""
         self.spark = spark
         self.landing_dir = landing_dir
         self.state_root = state_root.rstrip("/")
         self.file_glob = file_glob if not (csv_files and file_glob == "*.parquet") else "*.csv"
         self.files_per_trigger = files_per_trigger
         self.csv_files = csv_files
+        self.keep_totals = keep_totals
 
     # ------------------------------------------------------------ running
 
@@ -122,7 +126,8 @@ class DropIngest:
                     .withColumn("on_time", F.col("modified_at") <
                                 F.timestamp_add("DAY", F.lit(ON_TIME_DAYS), F.col("snapshot_day").cast("timestamp_ntz"))))
         versions.write.mode("overwrite").parquet(f"{root}/versions/batch={batch_id}")
-        self.refresh_totals()
+        if self.keep_totals:
+            self.refresh_totals()
 
     def refresh_totals(self) -> None:
         """Write the current totals as new versions under ``current/``, so

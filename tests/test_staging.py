@@ -134,14 +134,14 @@ def test_stream_restart_and_reupload(spark):
                "size_bytes": 0, "body": body(rec("u3", "East"), rec("u3", "East"), ["only", "two"])}]
     third = [{"path": "stage/listings/snapshot=2024-01-01/a.csv", "modified_at": t0 + dt.timedelta(days=1),
               "size_bytes": 0, "body": body(rec("u9", "North"))}]
-    ingest = DropIngest(spark, landing, state, files_per_trigger=1)
+    ingest = DropIngest(spark, landing, state, files_per_trigger=1, keep_totals=True)
     _land(first, landing, "part-1.parquet")
     ingest.run_available()
     _land(second, landing, "part-2.parquet")
     ingest.run_available()
     ingest.run_available()
     _land(third, landing, "part-3.parquet")
-    DropIngest(spark, landing, state, files_per_trigger=1).run_available()
+    DropIngest(spark, landing, state, files_per_trigger=1, keep_totals=True).run_available()
     rows = sorted((r.path[-5:], r.url, r.listed_in_city) for r in ingest.listings().collect())
     assert rows == [("a.csv", "u9", "North"), ("b.csv", "u3", "East"), ("b.csv", "u3", "East")]
     assert {r.city: r.total_restaurants for r in ingest.city_counts().collect()} == {"North": 1, "East": 2}
