@@ -208,3 +208,16 @@ def test_views_before_anything_landed(spark):
     assert ingest.city_counts().count() == 0
     assert ingest.snapshot_city_counts().count() == 0
     assert ingest.versions().count() == 0
+
+
+def test_continuous_mode_processes_and_refreshes_totals(spark):
+    folder = tempfile.mkdtemp(prefix="stage-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    _write_csv_files(folder)
+    ingest = DropIngest(spark, folder, state, csv_files=True, keep_totals=True)
+    query = ingest.start(processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {r.city: r.total_restaurants for r in ingest.current_totals("city_counts").collect()} == {"East": 3}
