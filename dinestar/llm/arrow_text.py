@@ -9,9 +9,11 @@ import pyarrow as pa
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, end to end, and where each text begins
     (one entry more than texts).  Null texts are empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    n = len(texts)
+    if texts.null_count:
+        texts = texts.fill_null("")
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64, n + 1, texts.offset * 8) if n else np.zeros(1, np.int64)
-    data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data and offsets[-1] else np.zeros(0, np.uint8)
-    return data, offsets - offsets[0]
+    if not len(texts) or data is None:
+        return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
+    starts = np.frombuffer(offsets, width, len(texts) + 1, texts.offset * np.dtype(width).itemsize).astype(np.int64)
+    return np.frombuffer(data, np.uint8)[starts[0]:starts[-1]], starts - starts[0]

@@ -125,7 +125,6 @@ def _transition_table(symbols: np.ndarray, classes: int) -> np.ndarray:
 
 def phrase_counts(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Phrases of each text (rows) under each language (columns)."""
-    codes = model.byte_class[data]
     lengths = np.diff(offsets)
     pieces = -(-lengths // STRETCH)
     text = np.repeat(np.arange(len(lengths)), pieces)
@@ -138,7 +137,7 @@ def phrase_counts(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -
     count = np.zeros_like(state)
     active = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), side="left")
     for step, n in enumerate(active):
-        read = codes[start[:n] + step]
+        read = model.byte_class[data[start[:n] + step]]
         for i, table in enumerate(model.tables):
             move = table[state[i, :n] + read]
             count[i, :n] += move & 1

@@ -33,7 +33,7 @@ from dinestar.sources.tables import materialize
 MAX_TOKENS = 2048
 END_ID = 1
 #: Texts between spaces whose ids a task keeps; beyond, it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _GAP = re.compile(r" (?=\S)")
