@@ -15,8 +15,8 @@ from pyspark.sql import Column, functions as F
 from dinestar.functions.text import _col
 
 # Whole-text pattern of a decimal number (Java regular expression).
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-DIGITS_PATTERN = r"^[0-9]+$"
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def read_whole_number(c: Column | str) -> Column:

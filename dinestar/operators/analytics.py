@@ -17,6 +17,7 @@ from dinestar.functions import (
     norm, read_cost, read_count, read_number, read_whole_number, rating_text,
     rounded_mean, split_list, trim_spaces, url_key, clean_tokens,
 )
+from dinestar.operators.reviews import review_entries
 
 
 def _yes(c: str, trim: bool) -> F.Column:
@@ -333,3 +334,31 @@ def cost_band_ratings(raw: DataFrame) -> DataFrame:
     return (rows.groupBy("city", cost_band(F.col("cost")).alias("cost_band"))
             .agg(F.count(F.lit(1)).alias("listings"), F.count("rating").alias("rated"),
                  F.avg("rating").alias("avg_rating")))
+
+
+def votes_weighted_cuisine_rating(raw: DataFrame) -> DataFrame:
+    """Per cuisine, the mean rating of its listings weighted by their votes.
+    Only listings whose rating and votes can be read count."""
+    rating, votes = read_number(rating_text("rate")), read_count("votes")
+    both = rating.isNotNull() & votes.isNotNull()
+    rows = raw.select(F.explode(F.array_distinct(clean_tokens("cuisines"))).alias("cuisine"),
+                      F.when(both, rating).alias("rating"), F.when(both, votes).alias("votes"))
+    total = F.coalesce(F.sum("votes"), F.lit(0))
+    mean = F.sum(F.col("rating") * F.col("votes")) / F.nullif(total, F.lit(0))
+    lowest, highest = (f(F.when(F.col("votes") > 0, F.col("rating"))) for f in (F.min, F.max))
+    return rows.groupBy("cuisine").agg(
+        F.count("votes").alias("listings"), total.cast("bigint").alias("total_votes"),
+        F.when(total > 0, F.least(F.greatest(mean, lowest), highest)).alias("weighted_rating"))
+
+
+def review_sentiment_by_type(raw: DataFrame) -> DataFrame:
+    """Per listing type the mean stars of its reviews beside the mean rating of
+    its listings.  Both are aggregated before they are joined, so unpacking
+    reviews never repeats a listing."""
+    listed = raw.groupBy(F.col("listed_in_type").alias("restaurant_type")).agg(
+        F.count(read_number(rating_text("rate"))).alias("rated_listings"),
+        F.avg(read_number(rating_text("rate"))).alias("avg_rating"))
+    said = review_entries(raw, "listed_in_type").groupBy("listed_in_type").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("stars").alias("avg_stars"))
+    return listed.join(said, F.col("restaurant_type").eqNullSafe(F.col("listed_in_type")), "left").select(
+        "restaurant_type", F.coalesce("n", F.lit(0)).alias("reviews"), "avg_stars", "rated_listings", "avg_rating")

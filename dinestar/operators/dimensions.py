@@ -72,6 +72,16 @@ def append_members(dim: DataFrame, raw: DataFrame, spec: DimensionSpec,
     return dim.unionByName(added.select(*dim.columns))
 
 
+def append_columns(dim: DataFrame, rows: DataFrame) -> DataFrame:
+    """Append rows that supply only some columns: the others are NULL, and
+    every column keeps the stored table's name, order and type."""
+    unknown = set(rows.columns) - set(dim.columns)
+    if unknown:
+        raise ValueError(f"the table has no columns {sorted(unknown)}")
+    return dim.unionAll(rows.select(*[
+        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in dim.schema]))
+
+
 def append_new_types(dim: DataFrame, raw: DataFrame, spec: DimensionSpec = LISTING_TYPE) -> DataFrame:
     """Top up the type dimension with trimmed raw types whose lower-cased
     form is NOT IN the lower-cased, trimmed stored values (SQL semantics:

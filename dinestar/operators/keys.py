@@ -43,10 +43,14 @@ def assign_keys(df: DataFrame, key: str, order_by: list[str], start: int = 1,
     # from the data; it only merges neighbouring ranges, so order is kept.
     ranged = (df.repartitionByRange(num_partitions, *orders) if num_partitions
               else df.repartitionByRange(*orders))
-    ranged = (ranged.sortWithinPartitions(*orders)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
-    stable = materialize(ranged, "keys")
+    return number_rows(ranged.sortWithinPartitions(*orders), key, start)
+
+
+def number_rows(df: DataFrame, key: str, start: int = 1) -> DataFrame:
+    """Add column ``key`` numbering the rows densely from ``start`` in the
+    order of their partitions, as written once to the checkpoint folder."""
+    placed = df.withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
+    stable = materialize(placed, "keys")
     sizes = stable.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", "_first",

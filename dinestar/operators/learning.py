@@ -98,7 +98,7 @@ def predict_unrated(model: PipelineModel, features: DataFrame) -> DataFrame:
 def stars_pipeline() -> Pipeline:
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern="[^a-z']+", toLowercase=True)
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=0)
     model = LinearRegression(featuresCol="features", labelCol="stars", regParam=0.05, elasticNetParam=0.0,
                              maxIter=50)
     return Pipeline(stages=[words, tf, idf, model])

@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, functions as F
 from dinestar.functions import norm
 
 
+def _short(value: F.Column) -> F.Column:
+    """Stands for a value when counting distinct ones: long text by its digest,
+    so that reviews aren't shuffled."""
+    return F.when(F.octet_length(value) > 64, F.sha2(value.cast("binary"), 256)).otherwise(F.concat(F.lit("="), value))
+
+
 def raw_column_profile(raw: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, blanks, distinct non-NULL values and the
     longest value in code points.
@@ -28,7 +34,7 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
                  F.col(f"b{i}").alias("blanks"), F.col(f"m{i}").cast("bigint").alias("max_length"))
         for i, c in enumerate(cols)])).alias("s")).select("s.*")
     stacked = raw.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in cols])).alias("s")
+        F.struct(F.lit(c).alias("column_name"), _short(F.col(f"`{c}`")).alias("value")) for c in cols])).alias("s")
     ).select("s.*").where(F.col("value").isNotNull())
     distinct = (stacked.distinct()
                 .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
@@ -42,18 +48,13 @@ def duplicate_listing_report(raw: DataFrame) -> DataFrame:
     """Raw rows occurring more than once (all columns equal, NULL equal to
     NULL), with their number of copies.
 
-    Rows are first counted by a 64-bit hash of all columns, which shuffles
-    only hashes; rows whose hash occurs once cannot be repeated and drop out.
-    Only the remaining candidates are grouped exactly on every column, so a
-    hash collision can never merge different rows.
+    Rows are grouped once, by the SHA-256 digest of all their columns; only the
+    digest and the columns shown are shuffled.
     """
-    cols = [F.col(f"`{c}`") for c in raw.columns]
-    hashed = raw.withColumn("_h", F.xxhash64(*cols))
-    candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    repeated = hashed.join(candidates, "_h", "left_semi")
-    return (repeated.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1)
-            .select("url", "name", "listed_in_type", "listed_in_city", "copies"))
+    shown = ["url", "name", "listed_in_type", "listed_in_city"]
+    row = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in raw.columns])).cast("binary"), 256)
+    return (raw.groupBy(row.alias("_row"), *shown).agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1).select(*shown, "copies"))
 
 
 def duplicate_dimension_members(restaurants: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ backfilled dimension, merged dimensions - are written as new versions
 from __future__ import annotations
 
 import datetime as dt
-from pyspark.sql import DataFrame, SparkSession
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dinestar.operators import dimensions as D
-from dinestar.operators.facts import KEYS, MEASURES, attach_attributes, lookup_facts, narrow, with_fact_ids
+from dinestar.operators.facts import KEYS, MEASURES, attach_attributes, lookup_facts, narrow, with_fact_ids, with_new_ids
 from dinestar.operators.keys import next_key
 from dinestar.operators.analytics import recent_restaurants
 from dinestar.plans.concurrency import run_together
@@ -35,8 +36,8 @@ def _stored_dims(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    """Write the next version of a table; earlier ones stay readable."""
+    return df.sparkSession.read.parquet(write_version(df, path))
 
 
 # ------------------------------------------------------------ dimensions
@@ -49,7 +50,7 @@ def surrogate_keys(spark: SparkSession, tables_dir: str, start: int = 1) -> Data
 
 def _build_and_write(spark: SparkSession, tables_dir: str, spec: D.DimensionSpec, job: str) -> DataFrame:
     dim = D.build_dimension(_raw(spark, tables_dir), spec)
-    return _write_and_read(dim, f"{job_dir(spark, job)}/dim_{spec.name if spec.name != 'phone' else 'location'}")
+    return _write_and_read(dim, f"{job_dir(spark, job)}/{input_tag(tables_dir)}/dim_{spec.name if spec.name != 'phone' else 'location'}")
 
 
 def dim_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,19 +141,41 @@ def dimension_upsert(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     return out
 
 
+def dimension_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored dimensions with a placeholder member, all NULL but for its
+    id, for every key that a stored fact holds and its dimension lacks."""
+    facts = read_table(spark, tables_dir, "known_facts")
+    root = f"{job_dir(spark, 'dimension_placeholders')}/{input_tag(tables_dir)}"
+    stored, out = _stored_dims(spark, tables_dir), None
+    for spec in D.ALL_DIMENSIONS:
+        dim = stored[spec.name]
+        missing = facts.select(spec.key).where(F.col(spec.key).isNotNull()).distinct().join(dim, spec.key, "left_anti")
+        filled = _write_and_read(D.append_columns(dim, missing), f"{root}/{spec.name}")
+        rows = D.long_form(filled, spec, with_created_at=True)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def merge_dimensions(spark: SparkSession, tables_dir: str, root: str,
                      as_of: dt.datetime = AS_OF) -> dict[str, DataFrame]:
-    """Merge raw members into the current version of each dimension under
-    ``root`` (the stored tables the first time) and write new versions."""
+    """Merge raw members into each stored dimension and write the results as
+    new versions under ``root``.  The stored tables are read afresh every time;
+    members that earlier merges added are kept beside them, under their ids."""
     raw = _raw(spark, tables_dir)
     stored = _stored_dims(spark, tables_dir)
 
     def merge(spec: D.DimensionSpec) -> DataFrame:
-        current = read_current(spark, f"{root}/{spec.name}")
-        if current is None:
-            current = stored[spec.name]
-        out = D.upsert_members(current, raw, spec, stamp=as_of if spec is D.RESTAURANT else None)
-        return spark.read.parquet(write_version(out, f"{root}/{spec.name}"))
+        base = stored[spec.name]
+        ids = base.select(spec.key)
+        earlier = read_current(spark, f"{root}/{spec.name}_added")
+        if earlier is not None:
+            if not earlier.join(ids, spec.key, "left_semi").isEmpty():
+                raise ValueError(f"the stored {spec.name} dimension now uses ids that earlier merges gave to added members")
+            base = base.unionByName(earlier)
+        out = D.upsert_members(base, raw, spec, stamp=as_of if spec is D.RESTAURANT else None)
+        added = write_version(out.join(ids, spec.key, "left_anti"), f"{root}/{spec.name}_added")
+        merged = stored[spec.name].unionByName(spark.read.parquet(added))
+        return spark.read.parquet(write_version(merged, f"{root}/{spec.name}"))
 
     return run_together({spec.name: (lambda spec=spec: merge(spec)) for spec in D.ALL_DIMENSIONS})
 
@@ -174,22 +197,35 @@ def _load_against_stored(spark, tables_dir, job, how, skip_null_names) -> DataFr
     facts = lookup_facts(_raw(spark, tables_dir), _stored_dims(spark, tables_dir), how, skip_null_names)
     table = f"{job_dir(spark, job)}/{input_tag(tables_dir)}/fact_restaurant"
     start = next_key(spark.read.parquet(table), "fact_id") if path_exists(spark, table) else 1
-    batch = narrow(with_fact_ids(facts, start))
+    batch = narrow(with_new_ids(facts, start))
     append_table(batch, table)
     return batch
 
 
+STAR_DIMENSIONS = {"restaurant": "dim_restaurant", "phone": "dim_location", "cuisine": "dim_cuisine", "type": "dim_type"}
+
+
+def star_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the star schema built from the tables in ``tables_dir``."""
+    return f"{job_dir(spark, 'star_schema_build')}/{input_tag(tables_dir)}"
+
+
+def write_star(spark: SparkSession, raw: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Build the four dimensions and the inner-joined facts of ``raw``, write
+    each as the next version of its table under ``root``, and return them."""
+    dims = run_together({spec.name: (lambda spec=spec: _write_and_read(D.build_dimension(raw, spec),
+                                                                       f"{root}/{STAR_DIMENSIONS[spec.name]}"))
+                         for spec in D.ALL_DIMENSIONS})
+    facts = _write_and_read(narrow(with_fact_ids(lookup_facts(raw, dims, "inner"))), f"{root}/fact_restaurant")
+    return {STAR_DIMENSIONS[name]: dim for name, dim in dims.items()} | {"fact_restaurant": facts}
+
+
 def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the four dimensions and the inner-joined fact table from the
     raw listings, write all five, and return the facts with their members'
     attributes."""
-    raw = _raw(spark, tables_dir)
-    root = job_dir(spark, "star_schema_build")
-    tables = dict(zip([s.name for s in D.ALL_DIMENSIONS], ["dim_restaurant", "dim_location", "dim_cuisine", "dim_type"]))
-    dims = run_together({spec.name: (lambda spec=spec: _write_and_read(D.build_dimension(raw, spec),
-                                                                       f"{root}/{tables[spec.name]}"))
-                         for spec in D.ALL_DIMENSIONS})
-    facts = _write_and_read(narrow(with_fact_ids(lookup_facts(raw, dims, "inner"))), f"{root}/fact_restaurant")
+    star = write_star(spark, _raw(spark, tables_dir), star_root(spark, tables_dir))
+    facts, dims = star["fact_restaurant"], {name: star[table] for name, table in STAR_DIMENSIONS.items()}
     return attach_attributes(facts, dims).select(
         "fact_id", *KEYS, "name", "address", "online_order", "book_table", "url", "phone",
         "dishes_liked", "cuisines", "listed_in_type", *MEASURES)
@@ -205,14 +241,14 @@ def fact_accumulated(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                                        f"{root}/dims_first/{spec.name}"))
                          for spec in D.ALL_DIMENSIONS})
     table = f"{root}/fact_restaurant"
-    write_table(narrow(with_fact_ids(lookup_facts(raw, dims, "inner"))), table)
-    second = with_fact_ids(lookup_facts(raw, dims, "left", skip_null_names=True),
+    write_table(narrow(with_new_ids(lookup_facts(raw, dims, "inner"))), table)
+    second = with_new_ids(lookup_facts(raw, dims, "left", skip_null_names=True),
                            next_key(spark.read.parquet(table), "fact_id"))
     append_table(narrow(second), table)
     doubled = run_together({spec.name: (lambda spec=spec: _write_and_read(D.append_members(dims[spec.name], raw, spec),
                                                                           f"{root}/dims_reloaded/{spec.name}"))
                             for spec in D.ALL_DIMENSIONS})
-    third = with_fact_ids(lookup_facts(raw, doubled, "inner"), next_key(spark.read.parquet(table), "fact_id"))
+    third = with_new_ids(lookup_facts(raw, doubled, "inner"), next_key(spark.read.parquet(table), "fact_id"))
     append_table(narrow(third), table)
     # The reloaded dimensions hold every member of both generations.
     return attach_attributes(spark.read.parquet(table), doubled).select(
@@ -244,7 +280,7 @@ def fact_incremental_load(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     batches = f"{root}/fact_batches"
     if path_exists(spark, batches):
         start = max(start, next_key(spark.read.parquet(batches), "fact_id"))
-    write_table(narrow(with_fact_ids(lookup_facts(_raw(spark, tables_dir), merged, "inner"), start)), batch_path)
+    write_table(narrow(with_new_ids(lookup_facts(_raw(spark, tables_dir), merged, "inner"), start)), batch_path)
     return _with_member_attributes(spark.read.parquet(batch_path), merged)
 
 
@@ -279,6 +315,7 @@ JOBS = (
     "dim_reload",
     "dim_type_append_new",
     "dimension_upsert",
+    "dimension_placeholders",
     "fact_inner",
     "fact_left",
     "fact_accumulated",

@@ -143,6 +143,16 @@ def cost_band_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.cost_band_ratings(raw_listings(spark, tables_dir))
 
 
+def votes_weighted_cuisine_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings per cuisine in which a much-voted listing counts more."""
+    return A.votes_weighted_cuisine_rating(raw_listings(spark, tables_dir))
+
+
+def review_sentiment_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What reviewers say beside what listings show, per listing type."""
+    return A.review_sentiment_by_type(raw_listings(spark, tables_dir))
+
+
 # Jobs of this module, runnable by name.
 JOBS = (
     "typed_measures",
@@ -169,4 +179,6 @@ JOBS = (
     "restaurant_listing_rollup",
     "chain_footprint",
     "cost_band_ratings",
+    "votes_weighted_cuisine_rating",
+    "review_sentiment_by_type",
 )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dinestar.functions import url_key
 from dinestar.session import input_tag, job_dir, warehouse_dir
-from dinestar.sources import content_tag, read_table, table_path, write_table
+from dinestar.sources import content_tag, is_folder, read_table, table_path, write_table
 from dinestar.sources.staged_csv import snapshot_day
 from dinestar.streaming import DropIngest
 
@@ -23,10 +23,10 @@ DROPS_TABLE = "listing_drops"
 def drop_ingest(spark: SparkSession, tables_dir: str, run: bool = True, keep_totals: bool = False) -> DropIngest:
     """The ingestion of the landing table ``listing_drops`` in
     ``tables_dir`` as a stream, brought up to date when ``run``.  The table
-    is either one file ``listing_drops.parquet`` or a folder
-    ``listing_drops/`` into which new Parquet files keep landing."""
+    is either one file or a folder into which new Parquet files keep landing,
+    named ``listing_drops.parquet`` or ``listing_drops``."""
     location = table_path(spark, tables_dir, DROPS_TABLE)
-    if location.endswith(".parquet"):
+    if not is_folder(spark, location):
         # One file holding the whole table: a replaced file is a new table
         # (the stream never re-reads a file name it has seen), so the state
         # is keyed by the file's content.

@@ -14,36 +14,9 @@ LISTING_COLUMNS = [
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in LISTING_COLUMNS])
 
-STAGED_SCHEMA = T.StructType(
-    [T.StructField("path", T.StringType(), True)] + list(RAW_SCHEMA.fields))
-
 DROPS_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), True),
     T.StructField("modified_at", T.TimestampNTZType(), True),
     T.StructField("size_bytes", T.LongType(), True),
     T.StructField("body", T.StringType(), True),
 ])
-
-RESTAURANT_DIM_SCHEMA = T.StructType([
-    T.StructField("restaurant_id", T.LongType(), True),
-    T.StructField("name", T.StringType(), True),
-    T.StructField("address", T.StringType(), True),
-    T.StructField("online_order", T.StringType(), True),
-    T.StructField("book_table", T.StringType(), True),
-    T.StructField("url", T.StringType(), True),
-])
-
-FACT_SCHEMA = T.StructType([
-    T.StructField("fact_id", T.LongType(), True),
-    T.StructField("restaurant_id", T.LongType(), True),
-    T.StructField("location_id", T.LongType(), True),
-    T.StructField("cuisine_id", T.LongType(), True),
-    T.StructField("type_id", T.LongType(), True),
-    T.StructField("cost_for_two", T.LongType(), True),
-    T.StructField("rating", T.DoubleType(), True),
-    T.StructField("votes", T.LongType(), True),
-])
-
-REPORT_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType(), True)
-     for c in ["use_case", "column1", "column2", "column3", "column4", "column5"]])

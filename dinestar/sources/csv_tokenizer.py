@@ -13,7 +13,7 @@ from typing import Iterator
 
 import pandas as pd
 
-_QUOTED = re.compile(r'"((?:[^"]+|"")*)"')
+_QUOTED = re.compile(r'"((?:[^"]++|"")*+)"')  # possessive: an unclosed quote fails at once
 _UNQUOTED = re.compile(r'(?:[^,\r\n]|\r(?!\n))*')
 
 

@@ -76,8 +76,8 @@ def malformed_rows(records: DataFrame) -> DataFrame:
 
 
 def snapshot_day(path_col: str = "path") -> F.Column:
-    """The date after ``snapshot=`` in a staged path."""
-    return F.to_date(F.regexp_extract(F.col(path_col), _SNAPSHOT, 1))
+    """The date after ``snapshot=`` in a staged path; NULL without one."""
+    return F.regexp_extract(F.col(path_col), _SNAPSHOT, 1).try_cast("date")
 
 
 def read_csv_files(spark, path: str) -> DataFrame:

@@ -51,6 +51,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
     fs, hpath, jvm = _fs(spark, root)
     if not fs.exists(hpath):
@@ -120,12 +125,3 @@ def content_tag(spark: SparkSession, path: str) -> str:
     for entry in sorted(entries):
         digest.update(entry.encode())
     return digest.hexdigest()[:16]
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread a DataFrame read as fewer splits than the cluster has cores
-    (a single Parquet row group, say) over that many partitions before
-    CPU-heavy per-row work.  Inputs that already arrive in many splits are
-    returned unchanged, so large inputs never pay for a shuffle here."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df

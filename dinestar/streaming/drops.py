@@ -38,6 +38,8 @@ from dinestar.schemas import DROPS_SCHEMA, LISTING_COLUMNS as _COLUMNS
 from dinestar.sources import path_exists, read_current, write_version
 from dinestar.sources.staged_csv import files_as_drops, malformed_rows, parse_files, snapshot_day
 
+# Files are never too old to load.  (Spark's source skips those a week older than the newest by default.)
+MAX_FILE_AGE = "36500d"
 ON_TIME_DAYS = 8   # a version is on time before its snapshot day's midnight plus 8 days
 
 # One catch-up at a time per state folder within this application: a stream
@@ -67,7 +69,7 @@ class DropIngest:
     # ------------------------------------------------------------ running
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.option("pathGlobFilter", self.file_glob)
+        reader = self.spark.readStream.option("pathGlobFilter", self.file_glob).option("maxFileAge", MAX_FILE_AGE)
         if self.files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.files_per_trigger))
         if self.csv_files:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from dinestar.plans import modelling, reference_sql
-from dinestar.session import job_dir
+from dinestar.sources import read_current
 from tests.compare import assert_same_rows
 from tests.conftest import tables
 
@@ -41,11 +41,11 @@ def test_star_schema_build_keys_join_dimensions(spark):
     assert _unique(wide, "fact_id")
     assert_same_rows(wide.drop("fact_id", "restaurant_id", "location_id", "cuisine_id", "type_id"), folder,
                      reference_sql("star_schema_build_without_keys"))
-    root = job_dir(spark, "star_schema_build")
-    facts = spark.read.parquet(f"{root}/fact_restaurant")
+    root = modelling.star_root(spark, folder)
+    facts = read_current(spark, f"{root}/fact_restaurant")
     for table, key in [("dim_restaurant", "restaurant_id"), ("dim_location", "location_id"),
                        ("dim_cuisine", "cuisine_id"), ("dim_type", "type_id")]:
-        dim = spark.read.parquet(f"{root}/{table}")
+        dim = read_current(spark, f"{root}/{table}")
         assert _unique(dim, key)
         assert facts.join(dim, key, "left_anti").count() == 0
     # Keys do not depend on partitioning: a rerun with other shuffle settings gives the same rows.
@@ -83,7 +83,7 @@ def test_new_batch_at_same_location_is_loaded(spark):
     source = tables("sf0.001")
     for name in ("known_restaurants", "known_phones", "known_cuisine_pairs", "known_types", "known_facts",
                  "listings_raw"):
-        shutil.copy(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+        shutil.copyfile(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
     first = modelling.fact_incremental_load(spark, folder)
     first_max = first.agg(F.max("fact_id")).first()[0]
     time.sleep(1.1)
