@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 PARTS = "array<struct<kind: string, text: string, ref: string, units: int>>"
 TURN, END, LINE = "<|turn|>", "<|end|>\n", "<|line|>"
 #: What follows ``<`` or ``[`` in control strings of this and other templates.
-_CONTROL = r"(?=\||/?s>|<?/?SYS>>|/?INST\])"
+_CONTROL = r"(?=\||/?s>|/?SYS>>|/?INST\])"
 #: Tokens that a unit of an attachment expands to: an image's tile, a second of
 #: audio, a document's page.
 TOKENS_PER_UNIT = {"image": 256, "audio": 25, "document": 512}

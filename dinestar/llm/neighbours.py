@@ -98,17 +98,17 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
 
 def _search(k: int):
     def of_blocks(table: pa.Table) -> pa.Table:
-        size = table.column("size")[0].as_py()
         asked = table.column("asked").to_numpy()
+        if asked.all() or not asked.any():
+            return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         ids = table.column("id").to_numpy()
         matrix = lambda name, kind, where: np.frombuffer(
             b"".join(table.column(name).filter(pa.array(where)).to_pylist()), kind).reshape(where.sum(), -1)
         queries, vectors, codes = matrix("vector", float, asked), matrix("vector", float, ~asked), matrix("code", np.uint8, ~asked)
         out = [(np.full(len(found), ids[asked][i]), found, scores) for i, found, scores in best_of_block(
             ids[asked], queries, ids[~asked], vectors, codes, table.column("factor").to_numpy()[~asked],
-            table.column("deviation").to_numpy()[~asked], k)] if asked.any() and not asked.all() else []
-        columns = map(np.concatenate, zip(*out, strict=True)) if out else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
-        return pa.table(dict(zip(["query_id", "id", "score"], columns, strict=True)))
+            table.column("deviation").to_numpy()[~asked], k)]
+        return pa.table(dict(zip(["query_id", "id", "score"], map(np.concatenate, zip(*out, strict=True)), strict=True)))
     return of_blocks
 
 
