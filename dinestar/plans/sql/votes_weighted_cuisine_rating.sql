@@ -1,5 +1,5 @@
 WITH rows AS (
-  SELECT list_distinct(list_filter([trim(lower(t), ' ') FOR t IN string_split(cuisines, ',')], t -> t <> '')) AS tokens,
+  SELECT list_distinct(list_filter([trim(lower(t), ' ') FOR t IN string_split(cuisines, ',')], lambda t: t <> '')) AS tokens,
          CASE WHEN regexp_full_match(split_part(rate, '/', 1), ' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *')
               THEN trim(split_part(rate, '/', 1), ' ')::DOUBLE END AS rating,
          CASE WHEN regexp_full_match(votes, '[0-9]+') THEN votes::BIGINT END AS n
