@@ -21,7 +21,8 @@ import re
 import zlib
 from array import array
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from types import MappingProxyType
 
 import pyarrow as pa
 import tiktoken
@@ -44,18 +45,27 @@ class Tokenizer:
     """Byte-level BPE ids, as little-endian unsigned 32-bit numbers.
 
     Tokens never reach across the space before a word, so the ids of each
-    distinct word are computed once and remembered."""
+    distinct word are computed once and remembered.  ``special`` texts have one
+    id each, wherever they occur."""
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, special: Mapping[str, int] = MappingProxyType({})):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
         self._encode: Callable[[str], list[int]] = encoding.encode_ordinary
         self._words: dict[str, bytes] = {}
+        self._special = {text: array("I", [token]).tobytes() for text, token in special.items()}
+        longest_first = sorted(special, key=len, reverse=True)
+        self._find_special = re.compile(f"({'|'.join(map(re.escape, longest_first))})" if special else r"(?!)")
 
     def _ids(self, text: str) -> bytes:
         return array("I", self._encode(text)).tobytes()
 
     def __call__(self, text: str) -> bytes:
+        if self._find_special.search(text):
+            return b"".join(self._special.get(part) or self._plain(part) for part in self._find_special.split(text))
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         first, *words = _GAP.split(text) if _WIDE_GAP.search(text) else text.split(" ")
         known = self._words
         if len(known) > REMEMBERED:
@@ -71,13 +81,14 @@ def cut(tokens: int, max_tokens: int = MAX_TOKENS) -> list[int]:
     return [max_tokens] * full + [rest] * (rest > 0)
 
 
-def tokenised_pieces(docs: DataFrame, key: str, text: str, ranks: bytes, max_tokens: int) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, key: str, text: str, ranks: bytes, special: Mapping[str, int],
+                     max_tokens: int) -> DataFrame:
     """One row per piece: ``key, start, length, ids_crc32, doc_tokens``, the
     ``part`` that wrote it and its ``place`` there among pieces of its length."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, dict(special)))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, places, part = Tokenizer(shared.value), Counter(), TaskContext.get().partitionId()
+        tokenizer, places, part = Tokenizer(*shared.value), Counter(), TaskContext.get().partitionId()
         end = array("I", [END_ID]).tobytes()
         for batch in batches:
             rows, out = [], []
@@ -133,15 +144,16 @@ def plan(histogram: dict[int, int], max_tokens: int = MAX_TOKENS) -> list[tuple[
 
 
 def pack(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text",
-         max_tokens: int = MAX_TOKENS) -> DataFrame:
+         max_tokens: int = MAX_TOKENS, special: Mapping[str, int] = MappingProxyType({})) -> DataFrame:
     """One row per piece of each document: ``key, start, length, ids_crc32,
     doc_tokens, sequence_id, offset``.
 
-    ``ranks`` is the content of a tiktoken vocabulary file.  A null or empty
+    ``ranks`` is the content of a tiktoken vocabulary file, ``special`` the ids
+    of texts that are one token each, such as ``<|endoftext|>``.  A null or empty
     text is the end id alone.  Documents of more than ``max_tokens`` are cut;
     others stay whole.
     Repeated rows are packed as often as they occur."""
-    pieces = tokenised_pieces(docs, key, text, ranks, max_tokens)
+    pieces = tokenised_pieces(docs, key, text, ranks, special, max_tokens)
     counts = materialize(pieces.groupBy("length", "part").count(), "lengths")
     histogram = {row.length: row.n for row in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

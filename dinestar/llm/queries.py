@@ -4,6 +4,7 @@ that the environment variable ``TOKENIZER_DIR`` names."""
 
 from __future__ import annotations
 
+import json
 import os
 from pathlib import Path
 
@@ -28,6 +29,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Pack documents with the byte-level vocabulary ``byte_bpe_50k`` and the
+    special tokens its tokenizer finds in texts."""
+    added = json.loads(tokenizer_file("byte_bpe_50k.json"))["added_tokens"]
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"),
+                        special={token["content"]: token["id"] for token in added})
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of those
     with a known language; ``held_out`` marks the fourth quarter."""
@@ -47,7 +56,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of 2048."""
-    return packing.pack(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packed(_table(spark, tables_dir, "documents"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,9 +65,8 @@ def test_ablation_counts_what_a_rule_alone_rejects(docs):
 
 def test_packing_places_every_token_once(docs, empty):
     hf = tokenizers.Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-    hf.encode_special_tokens = True
     ranks = queries.tokenizer_file("byte_bpe_50k.tiktoken")
-    rows = packing.pack(docs, ranks).collect()
+    rows = packing.pack(docs, ranks, special={"<|endoftext|>": 50256}).collect()
     sequences: dict[int, list] = {}
     for doc_id, text in enumerate(TEXTS):
         ids = [*hf.encode(text or "", add_special_tokens=False).ids, 1]
@@ -160,9 +159,9 @@ def test_language_of_held_out_text(spark, docs, empty):
     english, pseudo = " ".join(WORDS), " ".join(word[::-1] + "ö" for word in WORDS)
     rows = [(english, "en"), (english, "en"), (pseudo, "xx"), (None, "en"), ("123", "xx"), (english, None)]
     model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
-    asked = spark.createDataFrame([("nobody sat on that roof",), ("taröc",), (pseudo * 200,), (None,), ("12 !",)], "text string")
+    asked = spark.createDataFrame([("nobody sat on that roof",), ("taröc",), (pseudo * 200,), (None,), ("12 !",), ("\u0301",)], "text string")
     found = [r.language for r in language_id.identify(asked, model).collect()]
-    assert [r.lang_pred for r in found] == ["en", "xx", "xx", "und", "und"]
+    assert [r.lang_pred for r in found] == ["en", "xx", "xx", "und", "und", "und"]
     assert all(0 <= r.score <= 1 for r in found)
     assert language_id.identify(docs, language_id.fit(empty, lang="language")).where("language.lang_pred != 'und'").isEmpty()
 
