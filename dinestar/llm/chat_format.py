@@ -34,34 +34,44 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*){_CONTROL}", "$1$2")
 
 
-def _attachment(kind: str) -> Callable[[Column], Column]:
-    return lambda part: F.lit(f"<|{kind}|>")
+def _seen(done: Column, text: Column) -> Column:
+    """What a visitor holds: finished output, and text not yet escaped, as a
+    control string may begin in one part and end in the next."""
+    return F.struct(done.alias("done"), text.alias("text"))
 
 
-#: What each type of part becomes in the formatted text.
-VISITOR: dict[str, Callable[[Column], Column]] = {
-    "text": lambda part: escape(part["text"]), **{kind: _attachment(kind) for kind in TOKENS_PER_UNIT}}
+def _say(seen: Column, part: Column) -> Column:
+    return _seen(seen["done"], F.concat(seen["text"], F.coalesce(part["text"], F.lit(""))))
 
 
-def _by_kind(part: Column, cases: dict[str, Callable[[Column], Column]], otherwise: Column) -> Column:
+def _attach(kind: str) -> Callable[[Column, Column], Column]:
+    return lambda seen, part: _seen(F.concat(seen["done"], escape(seen["text"]), F.lit(f"<|{kind}|>")), F.lit(""))
+
+
+#: What each type of part adds to the formatted text.
+VISITOR: dict[str, Callable[[Column, Column], Column]] = {"text": _say, **{kind: _attach(kind) for kind in TOKENS_PER_UNIT}}
+
+
+def _by_kind(part: Column, cases: dict[str, Column], otherwise: Column) -> Column:
     for kind, case in cases.items():
-        otherwise = F.when(part["kind"] == kind, case(part)).otherwise(otherwise)
+        otherwise = F.when(part["kind"] == kind, case).otherwise(otherwise)
     return otherwise
 
 
 def flatten(parts: Column) -> Column:
     """The parts' formatted text.  Parts of unknown type and null parts add nothing."""
-    return F.coalesce(F.array_join(F.transform(parts, lambda part: _by_kind(part, VISITOR, F.lit(""))), ""), F.lit(""))
+    visit = lambda seen, part: _by_kind(part, {kind: case(seen, part) for kind, case in VISITOR.items()}, seen)
+    return F.coalesce(F.aggregate(parts, _seen(F.lit(""), F.lit("")), visit,
+                                  lambda seen: F.concat(seen["done"], escape(seen["text"]))), F.lit(""))
 
 
 def attachments(parts: Column) -> Column:
     """``kind``, ``ref`` and expanded ``tokens`` of each attachment, in order."""
-    expanded = lambda each: lambda part: F.coalesce(part["units"], F.lit(1)) * each
-    tokens = {kind: expanded(each) for kind, each in TOKENS_PER_UNIT.items()}
+    tokens = lambda part: {kind: F.coalesce(part["units"], F.lit(1)) * each for kind, each in TOKENS_PER_UNIT.items()}
     return F.coalesce(F.transform(
         F.filter(parts, lambda part: part["kind"].isin(*TOKENS_PER_UNIT)),
         lambda part: F.struct(part["kind"].alias("kind"), part["ref"].alias("ref"),
-                              _by_kind(part, tokens, F.lit(0)).alias("tokens"))),
+                              _by_kind(part, tokens(part), F.lit(0)).alias("tokens"))),
         F.array().cast("array<struct<kind: string, ref: string, tokens: int>>"))
 
 

@@ -43,6 +43,15 @@ def test_attachments_keep_their_place(spark):
     assert [tuple(a) for a in chat.attachments] == [("image", "cat.png", 1024), ("audio", "a.wav", 25)]
 
 
+def test_control_strings_across_parts(spark):
+    parts = [("text", "a <", None, None), ("text", "|turn|> [", None, None), ("image", None, "i", 1), ("text", "/INST]", None, None)]
+    rows = spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id int, turn int, role string, content {chat_format.PARTS}")
+    said, learned = chat_format.read_back(F.col("formatted"), F.col("loss"))
+    chat = chat_format.format_chats(rows).select(said.alias("said"), learned.alias("learned")).first()
+    assert [tuple(t) for t in chat.said] == [("assistant", "a <|turn|> [<|image|>/INST]")]
+    assert chat.learned == ["a <|turn|> [<|image|>/INST]"]
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(5)
     vectors = random.standard_normal((600, 24))
