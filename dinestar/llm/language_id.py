@@ -39,8 +39,10 @@ class LanguageModel:
 
 
 def normalised(text: Column) -> Column:
-    """Lower-cased letters of ``text``, everything between them one space."""
-    return F.trim(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}]+", " ")))
+    """Lower-cased letters of ``text`` with their marks, everything between
+    them one space; empty without letters."""
+    words = F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}]+", " ")))
+    return F.when(text.rlike(r"\p{L}"), words).otherwise("")
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
