@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, functions as F
 
@@ -58,17 +58,24 @@ def restaurant_features(raw: DataFrame) -> DataFrame:
             F.array(F.concat(F.lit("name:"), F.coalesce(norm("name"), F.lit("")))),
             F.transform(F.coalesce(clean_tokens("dish_liked"), F.array()), lambda t: F.concat(F.lit("dish:"), t)),
         ).alias("tags"))
+    tags = (rows.select("url_key", F.explode("tags").alias("tag")).distinct()  # so that a much-listed restaurant stays small
+            .groupBy(F.col("url_key").alias("tagged")).agg(F.collect_list("tag").alias("tags")))
     return rows.groupBy("url_key").agg(
         F.avg("rating").alias("label"),
         F.max("log_votes").alias("log_votes"), F.avg("log_votes").alias("mean_log_votes"),
         F.coalesce(F.avg("cost"), F.lit(-1.0)).alias("cost"),
         F.max("online").alias("online"), F.max("booking").alias("booking"),
-        F.max("dishes").alias("dishes"), F.count(F.lit(1)).cast("double").alias("listing_rows"),
-        F.array_distinct(F.flatten(F.collect_list("tags"))).alias("tags"))
+        F.max("dishes").alias("dishes"), F.count(F.lit(1)).cast("double").alias("listing_rows")
+    ).join(tags, F.col("url_key").eqNullSafe(F.col("tagged"))).drop("tagged")
+
+
+#: Tags are hashed to so many features: none is left out, and a restaurant's
+#: size in a tree's memory is fixed however many tags there are.
+TAG_FEATURES = 1 << 12
 
 
 def rating_pipeline() -> Pipeline:
-    tags = CountVectorizer(inputCol="tags", outputCol="tag_vec", minDF=5.0, binary=True)
+    tags = HashingTF(inputCol="tags", outputCol="tag_vec", numFeatures=TAG_FEATURES, binary=True)
     assemble = VectorAssembler(inputCols=["log_votes", "mean_log_votes", "cost", "online", "booking",
                                           "dishes", "listing_rows", "tag_vec"], outputCol="features")
     model = GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=3, stepSize=0.1, seed=7)

@@ -2,44 +2,31 @@
 
 Exports are uncompressed, headerless CSV.  A field is enclosed in double
 quotes when it holds a comma, quote, line break or edge space; inner quotes
-are doubled; NULL is written ``\\N``; text is never trimmed.  Reading an
-export back with the same options returns its rows exactly, so every export
-can be verified by a round trip.
+are doubled; NULL is written ``\\N``; text is never trimmed.  Empty text and the
+text ``\\N`` are quoted, to tell them from NULL.  Reading an export back
+returns its rows exactly, so every export can be verified by a round trip.
+
+Spark's CSV source neither quotes edge spaces nor tells a quoted ``\\N`` from
+NULL.  Lines are therefore put together by column expressions, and read back by
+the tokenizer for staged files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-CSV_WRITE_OPTIONS = {
-    "header": "false",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "\\N",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "compression": "none",
-    "lineSep": "\n",
-}
-
-CSV_READ_OPTIONS = {
-    "header": "false",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "\\N",
-    "multiLine": "true",
-    "lineSep": "\n",
-    "mode": "FAILFAST",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from dinestar.sources import csv_tokenizer
+from dinestar.sources.staged_csv import RECORDS_SCHEMA, files_as_drops
+
+#: Text that needs quotes.  A byte-order mark at the start of a file would be dropped.
+NEEDS_QUOTES = r'[",\r\n]|^[ \ufeff]| \z|^(\\N)?\z'
+#: Files are read back whole, so they are kept to so many records.
+RECORDS_PER_FILE = 100_000
 
 
 def _as_text_columns(df: DataFrame) -> DataFrame:
     """Render every column as text so the file layout is fixed."""
-    from pyspark.sql import functions as F
     cols = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
@@ -51,6 +38,11 @@ def _as_text_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _field(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "\\N").when(text.rlike(NEEDS_QUOTES), quoted).otherwise(text)
+
+
 def export_csv(df: DataFrame, path: str, single: bool = False) -> str:
     """Write ``df`` as CSV at ``path`` (a folder of part files), overwriting.
 
@@ -58,17 +50,19 @@ def export_csv(df: DataFrame, path: str, single: bool = False) -> str:
     above it stays parallel) and the folder holds exactly one part file.
     """
     out = _as_text_columns(df)
+    lines = out.select(F.concat_ws(",", *[_field(F.col(f"`{c}`")) for c in out.columns]).alias("value"))
     if single:
-        out = out.repartition(1)
-    (out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
-     .option("quoteAll", "false").csv(path))
+        lines = lines.repartition(1)
+    (lines.write.mode("overwrite").option("compression", "none").option("lineSep", "\n")
+     .option("maxRecordsPerFile", 0 if single else RECORDS_PER_FILE).text(path))
     return path
 
 
 def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an export back as text columns named ``columns``."""
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    files = files_as_drops(spark.read.format("text").option("wholetext", "true").load(path))
+    records = files.mapInPandas(lambda batches: csv_tokenizer.parse_batches(batches, header=False), RECORDS_SCHEMA)
+    return records.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(columns)])
 
 
 def export_single_file(df: DataFrame, target: str) -> str:
@@ -84,8 +78,10 @@ def export_single_file(df: DataFrame, target: str) -> str:
     jvm = spark.sparkContext._jvm
     Path = jvm.org.apache.hadoop.fs.Path
     fs = Path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = [s.getPath().toString() for s in fs.listStatus(Path(target))
-             if s.getPath().getName().startswith("part-") and s.getPath().getName().endswith(".csv")]
+    parts = [s.getPath() for s in fs.listStatus(Path(target)) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected exactly one CSV file in {target}, found {len(parts)}")
-    return parts[0]
+    named = Path(parts[0].getParent(), parts[0].getName().removesuffix(".txt") + ".csv")
+    if not fs.rename(parts[0], named):
+        raise RuntimeError(f"could not rename {parts[0]} to {named}")
+    return named.toString()

@@ -71,8 +71,9 @@ def split_records(text: str) -> list[list[str | None]]:
 CHUNK = 20000
 
 
-def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: one output row per record of every file."""
+def parse_batches(batches: Iterator[pd.DataFrame], header: bool = True) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: one output row per record of every file, without
+    its first line if that is a ``header``."""
     columns: dict[str, list] = {"path": [], "modified_at": [], "record_no": [], "n_fields": [], "fields": []}
 
     def frame() -> pd.DataFrame:
@@ -88,7 +89,8 @@ def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, stamp, body in zip(pdf["path"], pdf["modified_at"], pdf["body"]):
             records = iter_records(body)
-            next(records, None)
+            if header:
+                next(records, None)
             for i, fields in enumerate(records, start=1):
                 columns["path"].append(path)
                 columns["modified_at"].append(stamp)

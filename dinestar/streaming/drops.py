@@ -141,7 +141,7 @@ class DropIngest:
         for name, totals in (("city_counts", self.city_counts()),
                              ("cuisine_counts", self.cuisine_counts()),
                              ("snapshot_city_counts", self.snapshot_city_counts())):
-            write_version(totals.coalesce(1), f"{self.state_root}/current/{name}")
+            write_version(totals, f"{self.state_root}/current/{name}")
 
     def current_totals(self, name: str) -> DataFrame | None:
         """The latest refreshed totals ``name`` (``city_counts``,

@@ -41,9 +41,11 @@ def test_table_path_prefers_parquet_file_then_folder(spark):
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
-    values = ["a\r\nb", "a\rb", " lead", "trail ", "", None, 'q"q', "c,d", "tab\t"]
+    values = ["a\r\nb", "a\rb", " lead", "trail ", "", None, 'q"q', "c,d", "tab\t", "\\N", "\\N ", "\ufeffx", " "]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "out")
     export_csv(df, path)
     back = sorted(read_export(spark, path, ["i", "v"]).collect(), key=lambda r: int(r.i))
     assert [r.v for r in back] == values
+    written = "".join(r.value + "\n" for r in spark.read.text(path).collect())
+    assert all(line in written for line in ('2," lead"\n', '3,"trail "\n', '4,""\n', '5,\\N\n', '6,"q""q"\n', '9,"\\N"\n', "8,tab\t\n"))
