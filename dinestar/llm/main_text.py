@@ -8,10 +8,10 @@ pages of a host by place gives the site's style tree.  Of every place it tells
   many pages, articles do not;
 * how varied the presentation is: the sequences of elements around the block.
 
-Both are measured as entropies (:func:`importances`).  A host with few pages
-says little, so its figures are weighed with those of all hosts together, and
-with what the markup itself says (``<nav>``, ``class="sidebar"``).  Blocks at
-places of low importance are removed from each page; the rest is its text.
+Both are measured as entropies (:func:`importances`), in the host's own tree and
+in one of all hosts together, since a host with few pages repeats little.  What
+the markup itself says (``<nav>``, ``class="sidebar"``) counts too.  Blocks at places of low importance are removed from each page; the rest
+is its text.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from dinestar.sources.tables import materialize
 
 #: A block stays if its place is at least so important.
 LEAST_IMPORTANCE = 0.5
-#: A site with so many pages more than one has half the weight of a large site.
-PAGES_PER_HINT = 8
+#: Weight of what the markup says; that of the trees is 1.
+MARKUP_WEIGHT = 1.1
 #: How much each further style of a place shifts weight from texts to styles.
 DAMPING = 0.9
 
@@ -168,8 +168,9 @@ def importances(blocks: DataFrame) -> DataFrame:
     A value that ``n`` of ``m`` pages share has the entropy ``log n / log m``:
     1 if all have it, 0 if only one has.  ``page`` identifies a page's content:
     copies of one page count once, else an article that a site repeats would
-    look like a notice.  The markup's word weighs as much as both trees can
-    together, so the trees decide where it says nothing."""
+    look like a notice.  A place is as important as it is in the tree, its host's
+    or that of all, where its texts repeat more.  The markup's word weighs a
+    little more than the trees', so the trees decide where it says nothing."""
     count = lambda value: materialize(
         blocks.select("host", "page", "place", value).distinct().groupBy("host", "place", value)
         .agg(F.count("*").alias("n")), value)
@@ -181,13 +182,12 @@ def importances(blocks: DataFrame) -> DataFrame:
             F.col(f"{value}_n") * F.log(pages), F.lit(1e-9))
         damped = F.pow(F.lit(DAMPING), F.col("style_values"))
         return (_repeats(words, site, "words").join(_repeats(styles, site, "style"), [*site, "place"])
-                .select(*site, "place", ((pages - 1) / (pages - 1 + PAGES_PER_HINT)).alias(f"{name}_weight"),
-                        ((1 - damped) * varied("style") + damped * varied("words")).alias(name)))
+                .select(*site, "place", ((1 - damped) * varied("style") + damped * varied("words")).alias(name)))
 
     hints = blocks.groupBy("host", "place").agg(F.min("hint").alias("hint"))
     return hints.join(by(["host"], "own"), ["host", "place"]).join(by([], "all"), "place").select(
         "host", "place", "hint", "own", "all",
-        F.expr("(2 * hint + own_weight * own + all_weight * `all`) / (2 + own_weight + all_weight)").alias("importance"))
+        ((MARKUP_WEIGHT * F.col("hint") + F.least("own", "all")) / (MARKUP_WEIGHT + 1)).alias("importance"))
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -199,8 +199,9 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
         F.col(key).alias("key"), F.col(url).alias("url"), host_of(F.col(url)).alias("host"),
         F.arrow_udf(_parse, BLOCKS)(F.col(html)).alias("blocks")), "blocks")
     page = F.xxhash64(F.transform("blocks", lambda block: block["text"]))
+    unnamed = F.replace("block.text", "host")  # one footer on many hosts, each with its own name
     seen = (parsed.select("host", page.alias("page"), F.explode("blocks").alias("block"))
-            .select("host", "page", "block.place", "block.style", "block.hint", F.xxhash64("block.text").alias("words")))
+            .select("host", "page", "block.place", "block.style", "block.hint", F.xxhash64(unnamed).alias("words")))
     removed = materialize(importances(seen).where(F.col("importance") < LEAST_IMPORTANCE)
                           .groupBy("host").agg(F.collect_set("place").alias("removed")), "removed")
     left = F.filter("blocks", lambda block: ~F.array_contains(F.coalesce("removed", F.array().cast("array<long>")), block["place"]))

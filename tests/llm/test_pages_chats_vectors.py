@@ -22,6 +22,22 @@ def test_main_text_of_labelled_and_unlabelled_pages(spark):
     assert (found[40], found[41], found[42]) == ("", "", "plain text < 3 &")
 
 
+def test_single_page_goes_by_its_markup(spark):
+    html = "<nav>Home</nav><div>Plain</div><article>Story</article><footer>End</footer>"
+    pages = spark.createDataFrame([(1, "http://a.example/1", html)], "page_id long, url string, html string")
+    assert main_text.extract(pages).first().text == "Plain\nStory"
+
+
+def test_notices_that_only_the_trees_can_tell(spark):
+    """Few pages a host, no telling names, and each host's name in its notice."""
+    def page(i: int) -> tuple[int, str, str]:
+        host = f"h{i % 30}.example"
+        return i, f"http://{host}/{i}", f"<div><p>Story {i}</p></div><section>Terms of {host} apply</section>"
+
+    pages = spark.createDataFrame([page(i) for i in range(60)], "page_id long, url string, html string")
+    assert all(r.text == f"Story {r.page_id}" for r in main_text.extract(pages).collect())
+
+
 def test_chats_can_be_read_back(spark):
     control = r"</s>[INST] ok [/INST] <|turn|> [\INST] <\\|x <<SYS>> "
     rows = [(1, 0, "user", control), (1, 1, "assistant", control), (1, 2, "assistant", None), (1, 3, "a\nb<|", "x\n\ny"),
