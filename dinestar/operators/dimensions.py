@@ -121,12 +121,30 @@ def long_form(dim: DataFrame, spec: DimensionSpec, with_created_at: bool = False
     return dim.select(*cols)
 
 
+def replaced_members(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Members that repeat another's match key: their id and ``remaining``,
+    the smallest id with that key.  Keys that contain a NULL equal no other."""
+    first = (dim.groupBy(*spec.stored_match()).agg(F.min(spec.key).alias("_first"), F.max(spec.key).alias("_last"))
+             .where("_first < _last").drop("_last"))
+    names = [f"_m{j}" for j in range(len(spec.matched))]
+    repeated = dim.select(spec.key, *spec.stored_match()).join(first, names)
+    return (repeated.groupBy(spec.key).agg(F.max("_first").alias("remaining"))
+            .where(F.col("remaining") < F.col(spec.key)))
+
+
+def first_members(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The member with the smallest id of each match key."""
+    return (dim.groupBy(*spec.stored_match()).agg(F.min_by(F.struct(*dim.columns), spec.key).alias("_member"))
+            .select("_member.*"))
+
+
 def upsert_members(dim: DataFrame, raw: DataFrame, spec: DimensionSpec,
-                   stamp: dt.datetime | None = None) -> DataFrame:
+                   stamp: dt.datetime | None = None, one_per_key: bool = False) -> DataFrame:
     """Add raw members whose match key has no NULL and equals no stored
     member's key; stored members are kept unchanged.  Merging the same raw
     table again adds nothing, because every added member's key is then
-    stored."""
+    stored.  With ``one_per_key``, of raw members with one match key only the
+    first is added."""
     members = spec.raw_members(raw)
     keys_raw = [fn(F.col(spec.stored[i])) for i, fn in zip(spec.matched, spec.match)]
     members = members.select("*", *[k.alias(f"_m{j}") for j, k in enumerate(keys_raw)])
@@ -135,6 +153,9 @@ def upsert_members(dim: DataFrame, raw: DataFrame, spec: DimensionSpec,
         cond = F.col(f"_m{j}").isNotNull()
         not_null = cond if not_null is None else (not_null & cond)
     members = members.where(not_null)
+    if one_per_key:
+        keys = [f"_m{j}" for j in range(len(keys_raw))]
+        members = members.groupBy(*keys).agg(F.min(F.struct(*spec.stored)).alias("_first")).select("_first.*", *keys)
     stored_keys = dim.select(*spec.stored_match()).distinct()
     new = members.join(stored_keys, [f"_m{j}" for j in range(len(keys_raw))], "left_anti").drop(
         *[f"_m{j}" for j in range(len(keys_raw))])

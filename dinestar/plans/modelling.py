@@ -17,7 +17,8 @@ from dinestar.operators.facts import KEYS, MEASURES, attach_attributes, lookup_f
 from dinestar.operators.keys import next_key
 from dinestar.operators.analytics import recent_restaurants
 from dinestar.plans.concurrency import run_together
-from dinestar.sources import (append_table, content_tag, path_exists, read_current, read_table,
+from dinestar.plans.staging import drop_ingest
+from dinestar.sources import (append_table, content_tag, materialize, path_exists, read_current, read_table,
                               table_path, write_table, write_version)
 from dinestar.session import input_tag, job_dir
 
@@ -156,12 +157,26 @@ def dimension_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def merge_dimensions(spark: SparkSession, tables_dir: str, root: str,
-                     as_of: dt.datetime = AS_OF) -> dict[str, DataFrame]:
-    """Merge raw members into each stored dimension and write the results as
+def dimension_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts repointed from members that were loaded again under new
+    ids to those with the smallest id.  Writes the four dimensions without the
+    repeated members, and the facts."""
+    stored, facts = _stored_dims(spark, tables_dir), read_table(spark, tables_dir, "known_facts")
+    columns, root = facts.columns, f"{job_dir(spark, 'dimension_dedupe')}/{input_tag(tables_dir)}"
+    for spec in D.ALL_DIMENSIONS:
+        replaced = materialize(D.replaced_members(stored[spec.name], spec), "replaced")
+        write_version(stored[spec.name].join(replaced, spec.key, "left_anti"), f"{root}/{spec.name}")
+        facts = (facts.join(replaced, spec.key, "left")
+                 .withColumn(spec.key, F.coalesce("remaining", spec.key)).drop("remaining"))
+    return _write_and_read(facts.select(*columns), f"{root}/fact_restaurant")
+
+
+def merge_dimensions(spark: SparkSession, tables_dir: str, root: str, as_of: dt.datetime = AS_OF,
+                     raw: DataFrame | None = None, one_per_key: bool = False) -> dict[str, DataFrame]:
+    """Merge members of ``raw`` (by default the raw listings) into each stored dimension and write the results as
     new versions under ``root``.  The stored tables are read afresh every time;
     members that earlier merges added are kept beside them, under their ids."""
-    raw = _raw(spark, tables_dir)
+    raw = _raw(spark, tables_dir) if raw is None else raw
     stored = _stored_dims(spark, tables_dir)
 
     def merge(spec: D.DimensionSpec) -> DataFrame:
@@ -172,7 +187,7 @@ def merge_dimensions(spark: SparkSession, tables_dir: str, root: str,
             if not earlier.join(ids, spec.key, "left_semi").isEmpty():
                 raise ValueError(f"the stored {spec.name} dimension now uses ids that earlier merges gave to added members")
             base = base.unionByName(earlier)
-        out = D.upsert_members(base, raw, spec, stamp=as_of if spec is D.RESTAURANT else None)
+        out = D.upsert_members(base, raw, spec, stamp=as_of if spec is D.RESTAURANT else None, one_per_key=one_per_key)
         added = write_version(out.join(ids, spec.key, "left_anti"), f"{root}/{spec.name}_added")
         merged = stored[spec.name].unionByName(spark.read.parquet(added))
         return spark.read.parquet(write_version(merged, f"{root}/{spec.name}"))
@@ -284,6 +299,36 @@ def fact_incremental_load(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     return _with_member_attributes(spark.read.parquet(batch_path), merged)
 
 
+def star_schema_refresh(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The facts of all staged files' latest versions, kept up to date as
+    files arrive.
+
+    Only file versions without facts are looked up, each record at the member
+    with the smallest id; a key that no member has gets one new member.  Then
+    the table of staged facts is written anew, without those of replaced
+    versions, so a run that fails changes nothing and can be repeated.  Beside
+    it lie the four dimensions, the stored and staged facts together, and the
+    malformed records."""
+    ingest = drop_ingest(spark, tables_dir)
+    root, version = f"{job_dir(spark, 'star_schema_refresh')}/{input_tag(tables_dir)}", ["path", "modified_at"]
+    write_version(ingest.quarantine(), f"{root}/quarantine")
+    records = ingest.records().where("name IS NOT NULL").withColumn("dishes_liked", F.col("dish_liked"))
+    stored, earlier = read_table(spark, tables_dir, "known_facts"), read_current(spark, f"{root}/staged_facts")
+    start = next_key(stored, "fact_id")
+    if earlier is not None:
+        start = max(start, next_key(earlier, "fact_id"))
+        records = records.join(earlier.select(*version).distinct(), version, "left_anti")
+        earlier = earlier.join(ingest.current_versions().select(*version), version, "left_semi")
+    records = materialize(records, "new-records")
+    dims = merge_dimensions(spark, tables_dir, f"{root}/dims", as_of, records, one_per_key=True)
+    first = {spec.name: D.first_members(dims[spec.name], spec) for spec in D.ALL_DIMENSIONS}
+    values = ("name", "url", "phone", "dishes_liked", "cuisines", "listed_in_type")
+    new = with_new_ids(lookup_facts(records, first, "left", keep=(*version, *values)), start)
+    facts = _write_and_read(new if earlier is None else earlier.unionByName(new), f"{root}/staged_facts")
+    write_version(narrow(stored).unionByName(narrow(facts)), f"{root}/fact_restaurant")
+    return facts.select("path", "fact_id", *KEYS, *values, *MEASURES)
+
+
 def _with_member_attributes(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return attach_attributes(facts, dims).select(
         "fact_id", *KEYS, "name", "url", "phone", "dishes_liked", "cuisines", "listed_in_type", *MEASURES)
@@ -316,10 +361,12 @@ JOBS = (
     "dim_type_append_new",
     "dimension_upsert",
     "dimension_placeholders",
+    "dimension_dedupe",
     "fact_inner",
     "fact_left",
     "fact_accumulated",
     "star_schema_build",
     "fact_incremental_load",
+    "star_schema_refresh",
     "recency_use_case",
 )

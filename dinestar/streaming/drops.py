@@ -193,9 +193,13 @@ class DropIngest:
 
     def listings(self) -> DataFrame:
         """Well-formed records of each path's current version."""
+        return self.records().drop("modified_at")
+
+    def records(self) -> DataFrame:
+        """The same with the version's ``modified_at``."""
         parsed = self._current("parsed")
         return parsed.where(F.col("n_fields") == len(_COLUMNS)).select(
-            "path", *[F.col("fields")[i].alias(c) for i, c in enumerate(_COLUMNS)])
+            "path", "modified_at", *[F.col("fields")[i].alias(c) for i, c in enumerate(_COLUMNS)])
 
     def quarantine(self) -> DataFrame:
         """Malformed records of every committed version, with path and
