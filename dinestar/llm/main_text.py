@@ -10,8 +10,9 @@ pages of a host by place gives the site's style tree.  Of every place it tells
 
 Both are measured as entropies (:func:`importances`), in the host's own tree and
 in one of all hosts together, since a host with few pages repeats little.  What
-the markup itself says (``<nav>``, ``class="sidebar"``) counts too.  Blocks at places of low importance are removed from each page; the rest
-is its text.
+the markup itself says (``<nav>``, ``class="sidebar"``) counts too, except where it
+would take a page's main text away.  Blocks at places of low importance are removed
+from each page; the rest is its text.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -28,8 +30,12 @@ from dinestar.sources.tables import materialize
 
 #: A block stays if its place is at least so important.
 LEAST_IMPORTANCE = 0.5
-#: Weight of what the markup says; that of the trees is 1.
-MARKUP_WEIGHT = 1.1
+#: Weight of what the markup says; that of the trees is 1.  Below 1, so that a
+#: notice which a site's pages repeat is removed from articles too.
+MARKUP_WEIGHT = 0.85
+#: More variety than this counts no more: comments and advertisements vary as much
+#: as articles do, so variety alone makes no main text of them.
+MOST_VARIED = 0.9
 #: How much each further style of a place shifts weight from texts to styles.
 DAMPING = 0.9
 
@@ -50,31 +56,113 @@ NOISE = {"nav", "navbar", "navigation", "menu", "header", "masthead", "banner",
          "complementary", "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "notice",
          "notices", "cookie", "cookies", "consent", "popup", "modal", "dialog", "form", "search", "newsletter", "subscribe",
          "comment", "comments", "respond", "disqus", "share", "sharing", "social", "related", "breadcrumb", "breadcrumbs",
-         "widget", "toolbar", "pagination", "skip"}
+         "toolbar", "pagination", "skip"}
 MAIN = {"article", "main", "content", "post", "entry", "story"}
+#: First words of names that tell what stands beside the text: ``has-sidebar``.
+BESIDE = {"has", "no", "with", "without"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: An element named like noise is a wrapper of the page if it holds more than half
+#: of the text and at most this share is text outside it.
+OUTSIDE_WRAPPER = 0.05
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
 _NAMED = re.compile(r"""(?:^|\s)(class|id|role|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 _SPACE = re.compile(r"\s+")
 
 
-def _label(tag: str, attributes: str) -> tuple[str, float]:
-    """An element's label in the style tree and what its markup says of its
-    text: 0 for noise, 1 for main text, 0.5 for nothing."""
-    names = []
+class _Element(NamedTuple):
+    parent: int
+    kind: str  # "main" and "article" also by role, else the tag
+    says: str  # "part" of the page beside its text, "noise" by name, "header", "main" or nothing
+
+
+def _name_says(tag: str, name: str) -> str:
+    """What a class or id says: "noise", "partly" if that is one word of several,
+    "header", "main" or nothing."""
+    words = [word for word in re.split(r"[^a-z]+", name) if word]
+    noise = NOISE.intersection(words)
+    if not words or words[0] in BESIDE:
+        return ""
+    if noise == {"header"}:  # that of an entry belongs to it; "main-header" is the site's
+        return "main" if (MAIN - {"main"}).intersection(words) else "" if tag in HEADINGS else "header"
+    if noise or name == "hidden":
+        return "partly" if len(words) > 1 else "noise"
+    return "" if MAIN.isdisjoint(words) else "main"
+
+
+def _label(tag: str, attributes: str) -> tuple[str, str, str]:
+    """An element's label in the style tree, its kind and what its markup says
+    (see :class:`_Element`)."""
+    names, roles, hidden = [], [], []
     for name, *values in _NAMED.findall(attributes) if attributes else ():
-        names += [name.lower()] if name.lower() == "hidden" else "".join(values).lower().split()
-    words = {tag, *(word for name in names for word in re.split(r"[^a-z]+", name))}
-    hint = 0.0 if words & NOISE or "hidden" in names else 1.0 if words & MAIN else 0.5
-    return ".".join([tag, *sorted(re.sub(r"\d+", "9", name) for name in names)]), hint
+        name = name.lower()
+        if name == "hidden":
+            hidden = [name]
+        else:
+            (roles if name == "role" else names).extend("".join(values).lower().split())
+    label = ".".join([tag, *sorted(re.sub(r"\d+", "9", name) for name in names + roles + hidden)])
+    kinds, said = {tag, *roles}, {_name_says(tag, name) for name in names}
+    kind = "main" if "main" in kinds else "article" if "article" in kinds else tag
+    if tag in ("html", "body"):  # their names describe the whole page
+        says = ""
+    elif hidden or kinds & NOISE - {"form", "header"}:
+        says = "part"
+    elif kind == "main":
+        says = "main"
+    elif tag == "form" or "noise" in said or "partly" in said and "main" not in said:
+        says = "noise"
+    elif kind == "article" or "main" in said:
+        says = "main"
+    else:
+        says = "header" if tag == "header" or "header" in said else ""
+    return label, kind, says
+
+
+def _hints(elements: list[_Element]) -> list[float]:
+    """What the markup says of each element's text: 1 for main text, 0.5 for
+    nothing, less for noise.
+
+    Noise wins over main text around it, but an article may have a header.  Main
+    elements and articles in an element that is only named like noise are main text
+    (0), though not articles after the page's first (-1): these are comments and
+    related ones.  Nothing is in navigation and the like (-2)."""
+    hints, articles = [0.5], False
+    for parent, kind, says in elements[1:]:
+        hint = hints[parent]
+        if says == "part":
+            hint = -2.0
+        elif says == "main" and (hint > 0 or hint == 0 and kind == "article" or hint > -2 and kind == "main"):
+            hint = 1.0
+        elif hint > 0 and says == "noise" or hint == 0.5 and says == "header":
+            hint = -1.0 if articles else 0.0
+        hints.append(hint)
+        articles |= kind == "article" and hint == 1
+    return hints
+
+
+def _judge(elements: list[_Element], sizes: list[int]) -> list[float]:
+    """The :func:`_hints` of elements with so much text of their own, where the
+    names of wrappers around the whole page's text say nothing."""
+    hints, whole = _hints(elements), sizes.copy()
+    for i in range(len(elements) - 1, 0, -1):
+        whole[elements[i].parent] += whole[i]
+    for i, (parent, kind, says) in enumerate(elements):
+        if says in ("noise", "header") and kind != "header" and hints[i] <= 0 and 2 * whole[i] > whole[0]:
+            end = next((j for j in range(i + 1, len(elements)) if elements[j].parent < i), len(elements))
+            outside = [(hints[j], sizes[j]) for j in (*range(i), *range(end, len(elements))) if sizes[j] and hints[j] > 0]
+            if all(hint < 1 for hint, _ in outside) and sum(size for _, size in outside) <= OUTSIDE_WRAPPER * whole[0]:
+                elements[i] = _Element(parent, kind, "")
+                hints = _hints(elements)
+    return hints
 
 
 def blocks_of(html: str) -> list[tuple[str, str, float, str]]:
     """The page's blocks of text in order: place, labels around it, what the
-    markup says (see :func:`_label`; noise wins over main text, but an article
-    may have a header), and the text, its white space made single spaces."""
-    blocks: list[tuple[str, str, float, str]] = []
-    open_elements: list[tuple[str, str, float]] = [("", "", 0.5)]
+    markup says (0 for noise, 1 for main text, 0.5 for nothing), and the text, its
+    white space made single spaces."""
+    blocks: list[tuple[str, int, str]] = []
+    elements, sizes = [_Element(0, "", "")], [0]
+    open_elements: list[tuple[str, str, int]] = [("", "", 0)]
     children: dict[str, list[str]] = {}
     text: list[str] = []
 
@@ -83,8 +171,9 @@ def blocks_of(html: str) -> list[tuple[str, str, float, str]]:
             joined = _SPACE.sub(" ", unescape("".join(text))).strip()
             text.clear()
             if joined:
-                _, place, hint = open_elements[-1]
-                blocks.append((place, place.rpartition(">")[0], hint, joined))
+                _, place, element = open_elements[-1]
+                blocks.append((place, element, joined))
+                sizes[element] += len(joined)
 
     at = 0
     while found := _TOKEN.search(html, at):
@@ -121,20 +210,20 @@ def blocks_of(html: str) -> list[tuple[str, str, float, str]]:
                 break
             if open_elements[i][0] in BOUNDS:
                 break
-        label, hint = _label(tag, attributes)
-        _, place, around = open_elements[-1]
-        if around == 0 or hint == 0 and not (around == 1 and tag == "header"):
-            hint = 0.0
-        else:
-            hint = max(around, hint)
+        label, kind, says = _label(tag, attributes)
+        _, place, parent = open_elements[-1]
         siblings = children.setdefault(place, [])
         if siblings[-1:] != [label]:  # a run of like elements is one node
             siblings.append(label)
-        open_elements.append((tag, f"{place}>{label}", hint))
+        open_elements.append((tag, f"{place}>{label}", len(elements)))
+        elements.append(_Element(parent, kind, says))
+        sizes.append(0)
     if at < len(html):
         text.append(html[at:])
     end_block()
-    return [(place, ",".join(children.get(parent, ())), hint, words) for place, parent, hint, words in blocks]
+    hints = _judge(elements, sizes)
+    return [(place, ",".join(children.get(place.rpartition(">")[0], ())), max(0.0, hints[element]), words)
+            for place, element, words in blocks]
 
 
 BLOCKS = "array<struct<place: long, style: long, hint: double, text: string>>"
@@ -169,8 +258,8 @@ def importances(blocks: DataFrame) -> DataFrame:
     1 if all have it, 0 if only one has.  ``page`` identifies a page's content:
     copies of one page count once, else an article that a site repeats would
     look like a notice.  A place is as important as it is in the tree, its host's
-    or that of all, where its texts repeat more.  The markup's word weighs a
-    little more than the trees', so the trees decide where it says nothing."""
+    or that of all, where its texts repeat more.  The trees decide where the markup
+    says nothing, and remove from main text what nearly all pages repeat."""
     count = lambda value: materialize(
         blocks.select("host", "page", "place", value).distinct().groupBy("host", "place", value)
         .agg(F.count("*").alias("n")), value)
@@ -182,12 +271,13 @@ def importances(blocks: DataFrame) -> DataFrame:
             F.col(f"{value}_n") * F.log(pages), F.lit(1e-9))
         damped = F.pow(F.lit(DAMPING), F.col("style_values"))
         return (_repeats(words, site, "words").join(_repeats(styles, site, "style"), [*site, "place"])
-                .select(*site, "place", ((1 - damped) * varied("style") + damped * varied("words")).alias(name)))
+                .select(*site, "place", F.greatest((1 - damped) * varied("style") + damped * varied("words"),
+                                                   1 / (pages + 1)).alias(name)))  # few pages prove little
 
-    hints = blocks.groupBy("host", "place").agg(F.min("hint").alias("hint"))
+    hints = blocks.groupBy("host", "place").agg(F.avg("hint").alias("hint"))
     return hints.join(by(["host"], "own"), ["host", "place"]).join(by([], "all"), "place").select(
         "host", "place", "hint", "own", "all",
-        ((MARKUP_WEIGHT * F.col("hint") + F.least("own", "all")) / (MARKUP_WEIGHT + 1)).alias("importance"))
+        ((MARKUP_WEIGHT * F.col("hint") + F.least("own", "all", F.lit(MOST_VARIED))) / (MARKUP_WEIGHT + 1)).alias("importance"))
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -38,6 +38,40 @@ def test_notices_that_only_the_trees_can_tell(spark):
     assert all(r.text == f"Story {r.page_id}" for r in main_text.extract(pages).collect())
 
 
+def marked_main(html: str) -> list[str]:
+    """Texts that the markup of one page does not call noise."""
+    return [text for _, _, hint, text in main_text.blocks_of(html) if hint > 0]
+
+
+def test_names_of_wrappers_do_not_take_the_page():
+    story = "<h1>Head</h1><p>A story of some length</p>"
+    for html in (f"<body class='right-sidebar'><nav>Home</nav><div>{story}</div><footer>End</footer></body>",
+                 f"<body><form id='form1'><nav>Home</nav><div>{story}</div><div class=comments>Me too</div></form></body>",
+                 f"<div class='content has-comments'>{story}</div><div class='sidebar'>More</div>",
+                 f"<div class='right-sidebar'><nav>Home</nav><div id='content'>{story}</div></div>",
+                 f"<div class='search'>Find what you need in our long list of pages</div><div class='modal'><article>{story}</article></div>",
+                 f"<nav>All of our many pages in one long list</nav><div class='promo'>Buy<main class='social'>{story}</main></div>",
+                 "<article><h1 class='entry-header'>Head</h1><p>A story of some length</p></article><aside>More</aside>",
+                 f"<article class='post category-social'>{story}</article><div class='ad'>Buy</div>"):
+        assert marked_main(html) == ["Head", "A story of some length"], html
+
+
+def test_names_still_tell_noise():
+    comments = "<article class='comment-body'>I agree</article><article>So do I, and at much greater length than the story</article>"
+    html = f"<header>Site</header><article><header>By A</header>Story</article><div class='comments'>{comments}</div><aside><article>Other</article></aside>"
+    assert marked_main(html) == ["By A", "Story"]
+
+
+def test_notices_repeated_within_articles(spark):
+    def page(i: int) -> tuple[int, str, str]:
+        return i, f"http://a.example/{i}", f"<article><h1>Head {i}</h1><div>Read our terms</div><p>Story {i}</p></article><div class=comments>Reply {i}</div>"
+
+    pages = spark.createDataFrame([page(i) for i in range(40)], "page_id long, url string, html string")
+    assert all(r.text == f"Head {r.page_id}\nStory {r.page_id}" for r in main_text.extract(pages).collect())
+    few = [(i, f"http://a.example/{i}", f"<article><h1>News</h1><p>Story {i}</p></article>") for i in range(3)]
+    assert all(r.text == f"News\nStory {r.page_id}" for r in main_text.extract(spark.createDataFrame(few, pages.schema)).collect())
+
+
 def test_chats_can_be_read_back(spark):
     control = r"</s>[INST] ok [/INST] <|turn|> [\INST] <\\|x <<SYS>> "
     rows = [(1, 0, "user", control), (1, 1, "assistant", control), (1, 2, "assistant", None), (1, 3, "a\nb<|", "x\n\ny"),
