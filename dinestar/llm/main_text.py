@@ -66,7 +66,8 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 OUTSIDE_WRAPPER = 0.05
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
-_NAMED = re.compile(r"""(?:^|\s)(class|id|role|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+#: One attribute with its whole value; a quote left open goes on to the end.
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\s"'>][^\s>]*)))?""")
 _SPACE = re.compile(r"\s+")
 
 
@@ -94,11 +95,11 @@ def _label(tag: str, attributes: str) -> tuple[str, str, str]:
     """An element's label in the style tree, its kind and what its markup says
     (see :class:`_Element`)."""
     names, roles, hidden = [], [], []
-    for name, *values in _NAMED.findall(attributes) if attributes else ():
+    for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         name = name.lower()
         if name == "hidden":
             hidden = [name]
-        else:
+        elif name in ("class", "id", "role"):
             (roles if name == "role" else names).extend("".join(values).lower().split())
     label = ".".join([tag, *sorted(re.sub(r"\d+", "9", name) for name in names + roles + hidden)])
     kinds, said = {tag, *roles}, {_name_says(tag, name) for name in names}

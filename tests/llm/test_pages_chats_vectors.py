@@ -62,6 +62,14 @@ def test_names_still_tell_noise():
     assert marked_main(html) == ["By A", "Story"]
 
 
+def test_words_in_attribute_values_are_no_attributes():
+    for attributes in ("style='overflow: hidden'", 'title="the hidden valley"', "data-x = 'a class=ad id=nav'", 'title="never closed hidden',
+                       "data-hidden", "aria-hidden=false", 'alt="a > b hidden"class="x"', "href=/a/hidden/b"):
+        assert marked_main(f"<div {attributes}>Story</div>") == ["Story"], attributes
+    for attributes in ("hidden", "HIDDEN=''", "title='a'hidden", "style='x: y' class = ad", 'title="it\'s" id="nav"', "data-a=b/c role=navigation"):
+        assert marked_main(f"<div {attributes}>Notice</div><p>Story</p>") == ["Story"], attributes
+
+
 def test_notices_repeated_within_articles(spark):
     def page(i: int) -> tuple[int, str, str]:
         return i, f"http://a.example/{i}", f"<article><h1>Head {i}</h1><div>Read our terms</div><p>Story {i}</p></article><div class=comments>Reply {i}</div>"
