@@ -285,7 +285,10 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
     """Columns ``key``, ``url`` and ``text`` for every page: the blocks at
     places of some importance, in page order, joined by line breaks.
 
-    Null or empty HTML gives an empty text; pages without a host are one site."""
+    Null or empty HTML gives an empty text; pages without a host are one site.
+    Each page is joined only with those of its own places that are removed, as a
+    site's places can grow in number with its pages.  Pages of a site with the same
+    places, its layouts, share them: where layouts are few, no text is shuffled."""
     parsed = materialize(pages.select(
         F.col(key).alias("key"), F.col(url).alias("url"), host_of(F.col(url)).alias("host"),
         F.arrow_udf(_parse, BLOCKS)(F.col(html)).alias("blocks")), "blocks")
@@ -293,9 +296,14 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
     unnamed = F.replace("block.text", "host")  # one footer on many hosts, each with its own name
     seen = (parsed.select("host", page.alias("page"), F.explode("blocks").alias("block"))
             .select("host", "page", "block.place", "block.style", "block.hint", F.xxhash64(unnamed).alias("words")))
-    removed = materialize(importances(seen).where(F.col("importance") < LEAST_IMPORTANCE)
-                          .groupBy("host").agg(F.collect_set("place").alias("removed")), "removed")
+    unimportant = materialize(importances(seen).where(F.col("importance") < LEAST_IMPORTANCE).select("host", "place"), "removed")
+    places = F.array_sort(F.array_distinct(F.transform("blocks", lambda block: block["place"])))
+    layouts = parsed.select("host", places.alias("places")).distinct()
+    removed = materialize(  # stored, so that its size is known before the pages' text is dealt out
+        layouts.select("host", F.xxhash64("places").alias("layout"), F.explode("places").alias("place"))
+        .join(unimportant, ["host", "place"], "left_semi")
+        .groupBy("host", "layout").agg(F.collect_list("place").alias("removed")), "layouts")
     left = F.filter("blocks", lambda block: ~F.array_contains(F.coalesce("removed", F.array().cast("array<long>")), block["place"]))
-    return parsed.join(removed, "host", "left").select(
+    return parsed.withColumn("layout", F.xxhash64(places)).join(removed, ["host", "layout"], "left").select(
         F.col("key").alias(key), F.col("url").alias(url),
         F.array_join(F.transform(left, lambda block: block["text"]), "\n").alias("text"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 
 from dinestar.llm import chat_format, main_text, neighbours, url_filter
+from dinestar.sources.tables import materialize
 from pyspark.sql import functions as F
 
 
@@ -80,6 +81,17 @@ def test_notices_repeated_within_articles(spark):
     assert all(r.text == f"News\nStory {r.page_id}" for r in main_text.extract(spark.createDataFrame(few, pages.schema)).collect())
 
 
+def test_removed_places_of_a_site_are_no_single_group(spark, monkeypatch):
+    """Class names that differ from page to page must not gather in one row."""
+    stored = {}
+    monkeypatch.setattr(main_text, "materialize", lambda df, label: stored.setdefault(label, materialize(df, label)))
+    author = lambda i: "".join(chr(97 + int(digit)) for digit in str(i))
+    rows = [(i % 30, f"http://a.example/{i}", f"<p>Story {i}</p><div class='comment-author-{author(i)}'>Reply</div><p>End {i}</p>") for i in range(60)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in found) == sorted((i % 30, f"Story {i}\nEnd {i}") for i in range(60))
+    assert stored["removed"].count() == 60 and "array" not in stored["removed"].schema.simpleString()
+
+
 def test_chats_can_be_read_back(spark):
     control = r"</s>[INST] ok [/INST] <|turn|> [\INST] <\\|x <<SYS>> "
     rows = [(1, 0, "user", control), (1, 1, "assistant", control), (1, 2, "assistant", None), (1, 3, "a\nb<|", "x\n\ny"),
