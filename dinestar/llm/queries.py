@@ -17,8 +17,15 @@ SHARDS = [f"shard-{i:04d}" for i in range(256)]
 URL_RULES = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "example.com", "/en/"),
              url_filter.Rule("allow", "www.example.com", "/en/"), url_filter.Rule("block", "net", "/es/"),
              url_filter.Rule("block", "net", "/fr/")]
-#: Words in host names that put their pages on the list of unwanted URLs.
-UNWANTED_HOSTS = ["adult", "ads", "bets", "casino", "pills", "spam"]
+#: Whole words in host names that put their pages on the list of unwanted URLs, by
+#: the topics that public block lists commonly have.
+UNWANTED_HOSTS = [word for topic in (
+    "ad ads adserver adserving advert adverts popads popunder tracker trackers track",  # advertising
+    "adult erotic erotica escort escorts fetish hentai nude nudes porn porno sex sexy xxx",  # adult
+    "baccarat bet bets betting bingo blackjack casino casinos gamble gambling jackpot poker roulette slots",  # gambling
+    "cialis levitra pill pills viagra xanax",  # medicine without prescription
+    "keygen malware phishing scam scams spam spammer warez",  # fraud and malware
+) for word in topic.split()]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from dinestar.llm import chat_format, main_text, neighbours, url_filter
+from dinestar.llm import chat_format, main_text, neighbours, queries, url_filter
 from dinestar.sources.tables import materialize
 from pyspark.sql import functions as F
 
@@ -154,3 +154,11 @@ def test_urls(spark):
         3: ("notexample.com", "/en/", "com/", "allow"), 4: ("a.com", "", None, "allow"), 5: ("bad.org:80", "/p/index.html", None, "block"),
         6: ("bad.org", "/p2", None, "allow"), 7: ("", "", None, "allow"), 8: ("", "", None, "allow"), 9: ("bad.org", "/p/", None, "block")}
     assert url_filter.judge(pages.where("false"), rules, listed.where("false")).count() == 0
+
+
+def test_unwanted_hosts_of_many_topics(spark, tmp_path):
+    hosts = {"poker-night.example.org": "block", "www.viagra.example.org": "block", "xxx.example.org": "block", "warez.example.org": "block",
+             "adserver.example.org": "block", "essex.example.org": "allow", "alphabet.example.org": "allow", "news.example.org": "allow"}
+    rows = [(i, f"http://{host}/{i}") for i, host in enumerate(hosts)]
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert {r.host: r.verdict for r in queries.judged_urls(spark, str(tmp_path)).collect()} == hosts
