@@ -4,14 +4,15 @@ that the environment variable ``TOKENIZER_DIR`` names."""
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from dinestar.llm import (chat_format, language_id, main_text, near_copies, neighbours, packing, quality_rules,
-                          sentence_pieces, sharding, url_filter)
+from dinestar.llm import (chat_format, collocations, contamination, language_id, main_text, near_copies, neighbours,
+                          packing, quality_rules, sentence_pieces, sharding, url_filter, vector_codes)
 
 SHARDS = [f"shard-{i:04d}" for i in range(256)]
 URL_RULES = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "example.com", "/en/"),
@@ -116,3 +117,27 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages").select("page_id", "url")
     unwanted = pages.where(url_filter.host_of(F.col("url")).rlike(rf"\b({'|'.join(UNWANTED_HOSTS)})\b")).select("url")
     return url_filter.judge(pages, URL_RULES, unwanted)
+
+
+def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector in 16 bytes (as hex digits), what that loses, and a digest of
+    the codebooks."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    books = vector_codes.fit(vectors)
+    digest = hashlib.sha256(",".join(map(str, [] if books is None else books.ravel())).encode()).hexdigest()
+    coded = vector_codes.with_label_errors(vector_codes.encode(vectors, books))
+    return coded.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+                        F.lit(digest).alias("codebooks_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, and a digest of the items."""
+    found = contamination.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents")).withColumn("rank", F.col("rank").cast("long"))
