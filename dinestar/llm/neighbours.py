@@ -13,7 +13,6 @@ task; a task passes on only its best for each query.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +25,16 @@ DEVIATIONS = 2.0
 SEED = 7
 
 
-@lru_cache(4)
+#: Rotations made so far.  (A cached function would travel to executors by name.)
+_ROTATIONS: dict[int, np.ndarray] = {}
+
+
 def rotation(size: int) -> np.ndarray:
     """The random rotation for vectors of ``size`` components."""
-    q, r = np.linalg.qr(np.random.default_rng(SEED).standard_normal((size, size)))
-    return q * np.sign(np.diag(r))
+    if size not in _ROTATIONS:
+        q, r = np.linalg.qr(np.random.default_rng(SEED).standard_normal((size, size)))
+        _ROTATIONS[size] = q * np.sign(np.diag(r))
+    return _ROTATIONS[size]
 
 
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
