@@ -101,6 +101,19 @@ def city_cuisine_cost_profile(raw: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("listings"), rounded_mean("cost").alias("avg_cost")))
 
 
+def listing_cube(raw: DataFrame) -> DataFrame:
+    """Listings, distinct restaurants and mean cost by city, listing type and kind of
+    place, and all subtotals.  ``by_city`` and the like tell a subtotal, which has
+    null there, from rows where the value itself is null."""
+    groups = {"city": "listed_in_city", "type": "listed_in_type", "place": "rest_type"}
+    rows = raw.select(*[F.col(column).alias(name) for name, column in groups.items()], url_key("url").alias("url_key"),
+                      read_cost("approx_cost", strip_commas=True).alias("cost"))
+    return (rows.cube(*groups).agg(
+        *[(F.grouping(name) == 0).alias(f"by_{name}") for name in groups], F.count(F.lit(1)).alias("listings"),
+        F.count_distinct("url_key").alias("restaurants"), rounded_mean("cost").alias("avg_cost"))
+        .select(*[f"by_{name}" for name in groups], *groups, "listings", "restaurants", "avg_cost"))
+
+
 def cuisine_cooccurrence(raw: DataFrame) -> DataFrame:
     """Listings naming each unordered pair of different cuisines.
 

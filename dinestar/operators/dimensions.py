@@ -138,6 +138,13 @@ def first_members(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
             .select("_member.*"))
 
 
+def without_stored(members: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The members whose match key equals no stored member's."""
+    names = [f"_m{j}" for j in range(len(spec.matched))]
+    return (members.select("*", *spec.stored_match()).join(dim.select(*spec.stored_match()).distinct(), names, "left_anti")
+            .select(*members.columns))
+
+
 def upsert_members(dim: DataFrame, raw: DataFrame, spec: DimensionSpec,
                    stamp: dt.datetime | None = None, one_per_key: bool = False) -> DataFrame:
     """Add raw members whose match key has no NULL and equals no stored

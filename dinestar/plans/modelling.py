@@ -9,18 +9,23 @@ backfilled dimension, merged dimensions - are written as new versions
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dinestar.operators import dimensions as D
-from dinestar.operators.facts import KEYS, MEASURES, attach_attributes, lookup_facts, narrow, with_fact_ids, with_new_ids
-from dinestar.operators.keys import next_key
+from dinestar.operators.erasure import erase_delisted
+from dinestar.operators.facts import (KEYS, MEASURES, attach_attributes, lookup_facts, narrow, reconcile_load, with_fact_ids,
+                                      with_new_ids)
+from dinestar.operators.keys import assign_keys, next_key
 from dinestar.operators.analytics import recent_restaurants
 from dinestar.plans.concurrency import run_together
 from dinestar.plans.staging import drop_ingest
 from dinestar.sources import (append_table, content_tag, materialize, path_exists, read_current, read_table,
                               table_path, write_table, write_version)
+from dinestar.sources.shared import TableLog, exclusive
 from dinestar.session import input_tag, job_dir
+from dinestar.streaming import DropIngest
 
 AS_OF = dt.datetime(2025, 2, 1, 0, 0, 0)
 
@@ -133,8 +138,9 @@ def dimension_upsert(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     """Merge the raw listings into the four stored dimensions; only members
     whose match key is new are added, so a rerun adds nothing.  Each merged
     dimension is written as a new version and later runs merge into it."""
-    merged = merge_dimensions(spark, tables_dir, f"{job_dir(spark, 'dimension_upsert')}/{input_tag(tables_dir)}",
-                              as_of)
+    root = f"{job_dir(spark, 'dimension_upsert')}/{input_tag(tables_dir)}"
+    with exclusive(spark, f"{root}/writers"):
+        merged = merge_dimensions(spark, tables_dir, root, as_of, renumber=True)
     parts = [D.long_form(merged[spec.name], spec, with_created_at=True) for spec in D.ALL_DIMENSIONS]
     out = parts[0]
     for p in parts[1:]:
@@ -172,10 +178,14 @@ def dimension_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_dimensions(spark: SparkSession, tables_dir: str, root: str, as_of: dt.datetime = AS_OF,
-                     raw: DataFrame | None = None, one_per_key: bool = False) -> dict[str, DataFrame]:
+                     raw: DataFrame | None = None, one_per_key: bool = False, renumber: bool = False) -> dict[str, DataFrame]:
     """Merge members of ``raw`` (by default the raw listings) into each stored dimension and write the results as
     new versions under ``root``.  The stored tables are read afresh every time;
-    members that earlier merges added are kept beside them, under their ids."""
+    members that earlier merges added are kept beside them, under their ids.
+
+    If a stored table has since grown into ids of added members, these get new ids
+    with ``renumber``, or are dropped where it now has an equal member; without, as
+    facts may point at them, the merge fails."""
     raw = _raw(spark, tables_dir) if raw is None else raw
     stored = _stored_dims(spark, tables_dir)
 
@@ -184,8 +194,15 @@ def merge_dimensions(spark: SparkSession, tables_dir: str, root: str, as_of: dt.
         ids = base.select(spec.key)
         earlier = read_current(spark, f"{root}/{spec.name}_added")
         if earlier is not None:
-            if not earlier.join(ids, spec.key, "left_semi").isEmpty():
-                raise ValueError(f"the stored {spec.name} dimension now uses ids that earlier merges gave to added members")
+            taken = earlier.join(ids, spec.key, "left_semi")
+            if not taken.isEmpty():
+                if not renumber:
+                    raise ValueError(f"the stored {spec.name} dimension now uses ids that earlier merges gave to added members")
+                rest = earlier.join(ids, spec.key, "left_anti")
+                start = max(next_key(base, spec.key), next_key(rest, spec.key))
+                columns = [c for c in earlier.columns if c != spec.key]
+                moved = assign_keys(taken.select(*columns), spec.key, columns, start)
+                earlier = materialize(rest.unionByName(D.without_stored(moved, base, spec)), "added-members")
             base = base.unionByName(earlier)
         out = D.upsert_members(base, raw, spec, stamp=as_of if spec is D.RESTAURANT else None, one_per_key=one_per_key)
         added = write_version(out.join(ids, spec.key, "left_anti"), f"{root}/{spec.name}_added")
@@ -211,12 +228,29 @@ def fact_left(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _load_against_stored(spark, tables_dir, job, how, skip_null_names) -> DataFrame:
     facts = lookup_facts(_raw(spark, tables_dir), _stored_dims(spark, tables_dir), how, skip_null_names)
     table = f"{job_dir(spark, job)}/{input_tag(tables_dir)}/fact_restaurant"
-    start = next_key(spark.read.parquet(table), "fact_id") if path_exists(spark, table) else 1
-    batch = narrow(with_new_ids(facts, start))
-    append_table(batch, table)
+    with exclusive(spark, f"{table}_writers"):  # ids follow those of the loads before
+        start = next_key(spark.read.parquet(table), "fact_id") if path_exists(spark, table) else 1
+        batch = narrow(with_new_ids(facts, start))
+        append_table(batch, table)
     return batch
 
 
+def fact_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many raw listings each combination of lookup outcomes has, and how many
+    facts inner and left loads make of them."""
+    return reconcile_load(_raw(spark, tables_dir), _stored_dims(spark, tables_dir))
+
+
+def restaurant_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove restaurants that are no longer listed from the stored star schema, with
+    their facts and the phones only they used; returns the removed rows.  The input
+    tables stay; they are the first commit of a new log of tables, the result is the
+    second."""
+    log = TableLog(spark, f"{job_dir(spark, 'restaurant_erasure')}/{input_tag(tables_dir)}/{uuid.uuid4().hex}")
+    log.add_paths({name: table_path(spark, tables_dir, name) for name in ("known_restaurants", "known_phones", "known_facts")})
+    return erase_delisted(log, _raw(spark, tables_dir))
+
+
 STAR_DIMENSIONS = {"restaurant": "dim_restaurant", "phone": "dim_location", "cuisine": "dim_cuisine", "type": "dim_type"}
 
 
@@ -251,7 +285,7 @@ def fact_accumulated(spark: SparkSession, tables_dir: str) -> DataFrame:
     every dimension member appended again, inner facts against the doubled
     dimensions.  Returns the accumulated facts' attributes and measures."""
     raw = _raw(spark, tables_dir)
-    root = f"{job_dir(spark, 'fact_accumulated')}/{input_tag(tables_dir)}"
+    root = f"{job_dir(spark, 'fact_accumulated')}/{input_tag(tables_dir)}/{uuid.uuid4().hex}"  # each replay begins anew
     dims = run_together({spec.name: (lambda spec=spec: _write_and_read(D.build_dimension(raw, spec),
                                                                        f"{root}/dims_first/{spec.name}"))
                          for spec in D.ALL_DIMENSIONS})
@@ -285,6 +319,11 @@ def fact_incremental_load(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     """
     batch_id = batch_id or content_tag(spark, table_path(spark, tables_dir, "listings_raw"))
     root = f"{job_dir(spark, 'fact_incremental_load')}/{input_tag(tables_dir)}"
+    with exclusive(spark, f"{root}/writers"):
+        return _load_batch(spark, tables_dir, as_of, batch_id, root)
+
+
+def _load_batch(spark: SparkSession, tables_dir: str, as_of: dt.datetime, batch_id: str, root: str) -> DataFrame:
     batch_path = f"{root}/fact_batches/batch={batch_id}"
     if path_exists(spark, f"{batch_path}/_SUCCESS"):
         current = {spec.name: read_current(spark, f"{root}/dims/{spec.name}") for spec in D.ALL_DIMENSIONS}
@@ -310,7 +349,13 @@ def star_schema_refresh(spark: SparkSession, tables_dir: str, as_of: dt.datetime
     it lie the four dimensions, the stored and staged facts together, and the
     malformed records."""
     ingest = drop_ingest(spark, tables_dir)
-    root, version = f"{job_dir(spark, 'star_schema_refresh')}/{input_tag(tables_dir)}", ["path", "modified_at"]
+    root = f"{job_dir(spark, 'star_schema_refresh')}/{input_tag(tables_dir)}"
+    with exclusive(spark, f"{root}/writers"):
+        return _refresh_star(spark, tables_dir, as_of, ingest, root)
+
+
+def _refresh_star(spark: SparkSession, tables_dir: str, as_of: dt.datetime, ingest: DropIngest, root: str) -> DataFrame:
+    version = ["path", "modified_at"]
     write_version(ingest.quarantine(), f"{root}/quarantine")
     records = ingest.records().where("name IS NOT NULL").withColumn("dishes_liked", F.col("dish_liked"))
     stored, earlier = read_table(spark, tables_dir, "known_facts"), read_current(spark, f"{root}/staged_facts")
@@ -364,6 +409,8 @@ JOBS = (
     "dimension_dedupe",
     "fact_inner",
     "fact_left",
+    "fact_load_reconciliation",
+    "restaurant_erasure",
     "fact_accumulated",
     "star_schema_build",
     "fact_incremental_load",

@@ -108,6 +108,12 @@ def city_cuisine_cost_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     return A.city_cuisine_cost_profile(raw_listings(spark, tables_dir))
 
 
+def listing_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings, restaurants and mean cost by city, type and kind of place, with
+    all subtotals."""
+    return A.listing_cube(raw_listings(spark, tables_dir))
+
+
 def cuisine_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings naming each pair of cuisines together."""
     return A.cuisine_cooccurrence(raw_listings(spark, tables_dir))
@@ -172,6 +178,7 @@ JOBS = (
     "top_rated_names",
     "stored_rating_by_type",
     "city_cuisine_cost_profile",
+    "listing_cube",
     "cuisine_cooccurrence",
     "dish_popularity_shift_by_type",
     "service_mix_by_city",

@@ -10,7 +10,7 @@ from dinestar.operators import analytics as A, dimensions as D
 from dinestar.operators.report import REPORT_COLUMNS, use_case_report as stack_report
 from dinestar.plans import modelling, staging
 from dinestar.session import input_tag, job_dir
-from dinestar.sources import export_csv, export_single_file, read_export, read_table, write_table, write_version
+from dinestar.sources import export_csv, export_single_file, read_export, read_table, write_version
 
 AS_OF = dt.datetime(2025, 2, 1, 0, 0, 0)
 
@@ -45,8 +45,7 @@ def use_case_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime = A
     """Write the report table (replacing earlier contents) and export it as
     exactly one CSV file next to it; return the written table."""
     root = _outside_inputs(f"{job_dir(spark, 'use_case_report')}/{input_tag(tables_dir)}", tables_dir)
-    write_table(build_report(spark, tables_dir, as_of), f"{root}/use_case_report")
-    report = spark.read.parquet(f"{root}/use_case_report")
+    report = spark.read.parquet(write_version(build_report(spark, tables_dir, as_of), f"{root}/use_case_report"))
     export_single_file(report, f"{root}/exports/use_case_report.csv")
     return report
 
@@ -100,12 +99,12 @@ def staged_files_to_report(spark: SparkSession, tables_dir: str, as_of: dt.datet
     root = _outside_inputs(f"{job_dir(spark, 'staged_files_to_report')}/{input_tag(tables_dir)}", tables_dir)
     raw = staging.stage_csv_ingest(spark, tables_dir).drop("path")
     star = modelling.write_star(spark, raw, f"{root}/star")
-    write_table(_uncovered(raw, star), f"{root}/uncovered")
+    write_version(_uncovered(raw, star), f"{root}/uncovered")
     restaurants = D.backfill(D.add_column(star["dim_restaurant"], "created_at", "timestamp_ntz"), "created_at", as_of)
     report = spark.read.parquet(write_version(_report(raw, star["fact_restaurant"], restaurants, as_of), f"{root}/report"))
     targets = _export(spark, f"{root}/exports", raw, star | {"dim_restaurant": restaurants}, report,
                       A.top_rated(star["fact_restaurant"], restaurants))
-    write_table(targets, f"{root}/exported")
+    write_version(targets, f"{root}/exported")
     return report
 
 

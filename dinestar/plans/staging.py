@@ -3,7 +3,7 @@ validating file versions, listing the landing area, and what the snapshots
 say about restaurants over time.
 
 All ingestion jobs share one streaming ingestion state per landing folder
-(``<warehouse>/drop_ingest/<input tag>``): each file version is parsed once,
+(``<warehouse>/staged_files/<input tag>``), also across applications: each file version is parsed once,
 and rerunning any job only processes files that landed since.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dinestar.functions import url_key
 from dinestar.session import input_tag, job_dir, warehouse_dir
-from dinestar.sources import content_tag, is_folder, read_table, table_path, write_table
+from dinestar.sources import content_tag, is_folder, read_table, table_path, write_version
 from dinestar.sources.staged_csv import snapshot_day
 from dinestar.streaming import DropIngest
 
@@ -33,7 +33,7 @@ def drop_ingest(spark: SparkSession, tables_dir: str, run: bool = True, keep_tot
         landing, pattern, tag = tables_dir, f"{DROPS_TABLE}.parquet", content_tag(spark, location)
     else:
         landing, pattern, tag = location, "*.parquet", input_tag(tables_dir)
-    ingest = DropIngest(spark, landing, f"{warehouse_dir(spark)}/drop_ingest/{tag}", file_glob=pattern,
+    ingest = DropIngest(spark, landing, f"{warehouse_dir(spark)}/staged_files/{tag}", file_glob=pattern,
                         keep_totals=keep_totals)
     if run:
         ingest.run_available()
@@ -46,9 +46,8 @@ def stage_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     malformed records go to a quarantine table with path and record number."""
     ingest = drop_ingest(spark, tables_dir)
     root = f"{job_dir(spark, 'stage_csv_ingest')}/{input_tag(tables_dir)}"
-    write_table(ingest.quarantine(), f"{root}/quarantine")
-    write_table(ingest.listings(), f"{root}/listings_raw")
-    return spark.read.parquet(f"{root}/listings_raw")
+    write_version(ingest.quarantine(), f"{root}/quarantine")
+    return spark.read.parquet(write_version(ingest.listings(), f"{root}/listings_raw"))
 
 
 def drop_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def snapshot_city_counts_late(spark: SparkSession, tables_dir: str) -> DataFrame
     more than seven days after their snapshot day; the ignored versions are
     written to a report."""
     ingest = drop_ingest(spark, tables_dir)
-    write_table(ingest.late_versions(),
+    write_version(ingest.late_versions(),
                 f"{job_dir(spark, 'snapshot_city_counts_late')}/{input_tag(tables_dir)}/late_versions")
     return ingest.snapshot_city_counts()
 
@@ -81,7 +80,7 @@ def drop_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per staged file version: well-formed and malformed records,
     whether a later upload replaced it, and whether its size is right."""
     ingest = drop_ingest(spark, tables_dir)
-    write_table(ingest.quarantine().select("path", "modified_at", "record_no", "n_fields", "fields"),
+    write_version(ingest.quarantine().select("path", "modified_at", "record_no", "n_fields", "fields"),
                 f"{job_dir(spark, 'drop_validation_report')}/{input_tag(tables_dir)}/quarantine")
     versions = ingest.versions()
     newest = versions.groupBy("path").agg(F.max("modified_at").alias("_newest"))
@@ -101,6 +100,12 @@ def stage_manifest(spark: SparkSession, tables_dir: str, prefix: str = "stage/li
             .select("path", "v.modified_at", "v.size_bytes", "versions"))
 
 
+def upload_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records that each upload of a staged file adds or removes, with the change
+    in their number of copies."""
+    return drop_ingest(spark, tables_dir).changes()
+
+
 def restaurant_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last snapshot day each restaurant (url key) appears in,
     and in how many snapshot days."""
@@ -121,4 +126,5 @@ JOBS = (
     "streaming_cuisines_by_city",
     "snapshot_city_counts_late",
     "restaurant_first_seen",
+    "upload_changes",
 )

@@ -77,17 +77,18 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version under ``root`` and return its path."""
+    """Write ``df`` as the next version under ``root`` and return its path.  Versions
+    written at the same time get different numbers."""
+    from dinestar.sources.shared import file_system, move_if_free
     spark = df.sparkSession
-    fs, hpath, _ = _fs(spark, root)
-    existing = []
-    if fs.exists(hpath):
-        existing = [int(m.group(1)) for s in fs.listStatus(hpath)
-                    if (m := _VERSION.match(s.getPath().getName()))]
-    number = (max(existing) + 1) if existing else 1
-    path = f"{root}/v{number:08d}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+    draft = f"{root}/_new-{uuid.uuid4().hex}"
+    df.write.parquet(draft)
+    fs, path = file_system(spark, root)
+    while True:
+        taken = [int(m.group(1)) for s in fs.listStatus(path(root)) if (m := _VERSION.match(s.getPath().getName()))]
+        target = f"{root}/v{max(taken, default=0) + 1:08d}"
+        if move_if_free(spark, draft, target):
+            return target
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:

@@ -6,19 +6,23 @@ Parquet files in the landing folder become micro-batches in arrival order.
 Each micro-batch is handled by ``foreachBatch``:
 
 1. every file version in the batch is tokenised once and its records are
-   written to ``parsed/batch=<id>``;
+   written to ``parsed/batch=<id>/attempt=<name>``;
 2. small per-version contributions are derived from them and written to
-   ``city_counts/`` and ``cuisine_counts/`` under the same batch id;
+   ``city_counts/`` and ``cuisine_counts/`` in the same way;
 3. the batch's version list (sizes, record counts, lateness) is written to
-   ``versions/batch=<id>`` - it is the batch's commit marker;
-4. optionally, the current totals are refreshed as new versions under
+   ``versions/``;
+4. the attempt is committed: its name goes to ``commits/<id>``, unless another
+   attempt at the batch was first;
+5. optionally, the current totals are refreshed as new versions under
    ``current/``.
 
-Every write overwrites its own ``batch=<id>`` folder, so a micro-batch that
-is replayed after a failure replaces its earlier partial output instead of
-adding to it; the stream checkpoint records which source files were
-committed, so a restart resumes without loading a file twice or skipping
-one.
+Nothing that was written is ever overwritten, and readers only see committed
+attempts, so a micro-batch that is replayed after a failure adds nothing twice and
+disturbs nobody.  The stream checkpoint records which source files were committed,
+so a restart resumes without loading a file twice or skipping one.
+
+Several applications may use one state folder: one at a time runs the stream, the
+others wait for it and then find its results.
 
 Readers combine the committed batches: for each path the version with the
 latest ``modified_at`` wins (whichever batch brought it), so a file uploaded
@@ -29,24 +33,20 @@ the files.
 
 from __future__ import annotations
 
-import threading
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from dinestar.functions import norm, split_list
 from dinestar.schemas import DROPS_SCHEMA, LISTING_COLUMNS as _COLUMNS
-from dinestar.sources import path_exists, read_current, write_version
+from dinestar.sources import read_current, write_version
+from dinestar.sources.shared import exclusive, file_system, move_if_free, write_text
 from dinestar.sources.staged_csv import files_as_drops, malformed_rows, parse_files, snapshot_day
 
 # Files are never too old to load.  (Spark's source skips those a week older than the newest by default.)
 MAX_FILE_AGE = "36500d"
 ON_TIME_DAYS = 8   # a version is on time before its snapshot day's midnight plus 8 days
 
-# One catch-up at a time per state folder within this application: a stream
-# and its checkpoint must not be run twice concurrently.
-_RUNNING: dict[str, threading.Lock] = {}
-_RUNNING_GUARD = threading.Lock()
-
 
 class DropIngest:
     """Ingestion state for one landing folder, kept under ``state_root``."""
@@ -91,30 +91,30 @@ class DropIngest:
 
     def run_available(self) -> None:
         """Process every file that has landed, then return."""
-        with _RUNNING_GUARD:
-            lock = _RUNNING.setdefault(self.state_root, threading.Lock())
-        with lock:
-            query = self.start()
-            query.awaitTermination()
+        with exclusive(self.spark, self.state_root):
+            self.start().awaitTermination()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        root = self.state_root
+        if batch_id in self._commits():
+            return
+        root, attempt = self.state_root, f"a{uuid.uuid4().hex}"
+        place = f"batch={batch_id}/attempt={attempt}"
         drops = batch.select("path", "modified_at", "size_bytes", "body")
-        parsed_path = f"{root}/parsed/batch={batch_id}"
-        parse_files(drops).write.mode("overwrite").parquet(parsed_path)
+        parsed_path = f"{root}/parsed/{place}"
+        parse_files(drops).write.parquet(parsed_path)
         parsed = self.spark.read.parquet(parsed_path)
         rows = parsed.where(F.col("n_fields") == len(_COLUMNS)).select(
             "path", "modified_at", *[F.col("fields")[i].alias(c) for i, c in enumerate(_COLUMNS)])
         (rows.where(F.col("listed_in_city").isNotNull())
          .groupBy("path", "modified_at", F.col("listed_in_city").alias("city"))
          .agg(F.count(F.lit(1)).alias("records"))
-         .write.mode("overwrite").parquet(f"{root}/city_counts/batch={batch_id}"))
+         .write.parquet(f"{root}/city_counts/{place}"))
         (rows.where(F.col("cuisines").isNotNull() & F.col("listed_in_city").isNotNull())
          .select("path", "modified_at", F.col("listed_in_city").alias("city"),
                  F.explode(split_list("cuisines")).alias("token"))
          .groupBy("path", "modified_at", "city", norm("token").alias("cuisine"))
          .agg(F.count(F.lit(1)).alias("total_orders"))
-         .write.mode("overwrite").parquet(f"{root}/cuisine_counts/batch={batch_id}"))
+         .write.parquet(f"{root}/cuisine_counts/{place}"))
         counts = parsed.groupBy("path", "modified_at").agg(
             F.count_if(F.col("n_fields") == len(_COLUMNS)).alias("records"),
             F.count_if(F.col("n_fields") != len(_COLUMNS)).alias("malformed"))
@@ -127,10 +127,19 @@ class DropIngest:
                             snapshot_day("path").alias("snapshot_day"))
                     .withColumn("on_time", F.col("modified_at") <
                                 F.timestamp_add("DAY", F.lit(ON_TIME_DAYS), F.col("snapshot_day").cast("timestamp_ntz"))))
-        versions.write.mode("overwrite").parquet(f"{root}/versions/batch={batch_id}")
+        versions.write.parquet(f"{root}/versions/{place}")
+        draft = f"{root}/_{attempt}"
+        write_text(self.spark, f"{draft}/{attempt}", "")
+        move_if_free(self.spark, draft, f"{root}/commits/{batch_id}")
         if self.keep_totals:
             self.refresh_totals()
 
+    def _commits(self) -> dict[int, str]:
+        """The committed attempt of each micro-batch."""
+        fs, path = file_system(self.spark, self.state_root)
+        found = [status.getPath() for status in fs.globStatus(path(f"{self.state_root}/commits/*/a*"))]
+        return {int(entry.getParent().getName()): entry.getName() for entry in found}
+
     def refresh_totals(self) -> None:
         """Write the current totals as new versions under ``current/``, so
         readers get up-to-date counts after every micro-batch without
@@ -157,24 +166,21 @@ class DropIngest:
         "city_counts": "path string, modified_at timestamp_ntz, city string, records bigint, batch int",
         "cuisine_counts": "path string, modified_at timestamp_ntz, city string, cuisine string, "
                           "total_orders bigint, batch int",
+        "versions": "path string, modified_at timestamp_ntz, size_bytes bigint, size_matches boolean, records bigint, "
+                    "malformed bigint, snapshot_day date, on_time boolean, batch int",
     }
 
-    def _read(self, name: str) -> DataFrame | None:
-        path = f"{self.state_root}/{name}"
-        if path_exists(self.spark, path):
-            return self.spark.read.parquet(path)
-        if name in self._EMPTY:
+    def _read(self, name: str) -> DataFrame:
+        root = f"{self.state_root}/{name}"
+        paths = [f"{root}/batch={batch}/attempt={attempt}" for batch, attempt in sorted(self._commits().items())]
+        if not paths:
             return self.spark.createDataFrame([], self._EMPTY[name])
-        return None
+        return self.spark.read.option("basePath", root).parquet(*paths).drop("attempt")
 
     def versions(self) -> DataFrame:
         """Committed file versions, each once (the first batch that brought
         it), with its batch id."""
         v = self._read("versions")
-        if v is None:
-            return self.spark.createDataFrame([], "path string, modified_at timestamp_ntz, size_bytes bigint, "
-                                                  "size_matches boolean, records bigint, malformed bigint, "
-                                                  "snapshot_day date, on_time boolean, batch int")
         first = v.groupBy("path", "modified_at").agg(F.min("batch").alias("batch"))
         return v.join(first, ["path", "modified_at", "batch"], "left_semi")
 
@@ -195,12 +201,33 @@ class DropIngest:
         """Well-formed records of each path's current version."""
         return self.records().drop("modified_at")
 
+    def all_records(self) -> DataFrame:
+        """Well-formed records of every version, also replaced ones, with the times
+        from which (``modified_at``) and until which (``replaced_at``, null for the
+        current one) it was its path's latest."""
+        versions = self.versions().select("path", "modified_at", "batch")
+        following = F.lead("modified_at").over(Window.partitionBy("path").orderBy("modified_at"))
+        parsed = self._read("parsed").where(F.col("n_fields") == len(_COLUMNS)).join(
+            versions.withColumn("replaced_at", following), ["path", "modified_at", "batch"])
+        return parsed.select("path", "modified_at", "replaced_at", *[F.col("fields")[i].alias(c) for i, c in enumerate(_COLUMNS)])
+
     def records(self) -> DataFrame:
         """The same with the version's ``modified_at``."""
         parsed = self._current("parsed")
         return parsed.where(F.col("n_fields") == len(_COLUMNS)).select(
             "path", "modified_at", *[F.col("fields")[i].alias(c) for i, c in enumerate(_COLUMNS)])
 
+    def changes(self) -> DataFrame:
+        """What each version adds to and removes from the one before it at its path:
+        distinct well-formed records with the change in their number of copies.
+
+        A version's records count once when it arrives and are taken back when the
+        next one does, so no two versions are ever joined."""
+        steps = F.array(F.struct("modified_at", F.lit(1).alias("copies")), F.struct(F.col("replaced_at").alias("modified_at"), F.lit(-1).alias("copies")))
+        return (self.all_records().select("path", *_COLUMNS, F.explode(steps).alias("step")).where("step.modified_at IS NOT NULL")
+                .groupBy("path", "step.modified_at", *_COLUMNS).agg(F.sum("step.copies").alias("copies_change"))
+                .where("copies_change != 0"))
+
     def quarantine(self) -> DataFrame:
         """Malformed records of every committed version, with path and
         record number."""

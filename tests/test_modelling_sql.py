@@ -12,7 +12,7 @@ from tests.conftest import tables
 MODELLING = [
     "surrogate_keys", "dim_restaurant", "dim_location", "dim_cuisine", "dim_type", "dim_add_column",
     "dim_backfill", "dim_append_stamped", "dim_reload", "dim_type_append_new", "dimension_upsert",
-    "dimension_dedupe", "recency_use_case",
+    "dimension_dedupe", "recency_use_case", "fact_load_reconciliation", "restaurant_erasure",
 ]
 QUALITY = [
     "audit_phone", "audit_type", "audit_cuisine_pair", "audit_restaurant", "audit_cuisine_exists",

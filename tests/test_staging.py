@@ -149,6 +149,9 @@ def test_stream_restart_and_reupload(spark):
     assert {r.city: r.total_restaurants for r in refreshed.collect()} == {"North": 1, "East": 2}
     assert ingest.quarantine().count() == 1
     assert ingest.versions().count() == 3
+    changes = sorted((r.modified_at, r.url, r.copies_change) for r in ingest.changes().collect())
+    assert changes == [(t0, "u1", 1), (t0, "u2", 1), (t0 + dt.timedelta(hours=1), "u3", 2),
+                       (t0 + dt.timedelta(days=1), "u1", -1), (t0 + dt.timedelta(days=1), "u2", -1), (t0 + dt.timedelta(days=1), "u9", 1)]
 
 
 def test_landing_folder_layout(spark):
