@@ -14,7 +14,7 @@ from dinestar.sources.tables import materialize
 
 #: Most blocks of a filter (8 bytes each).
 MOST_BLOCKS = 1 << 20
-BITS_PER_HASH = 16
+BITS_PER_HASH = 32
 BITS_SET = 5
 
 

@@ -6,10 +6,10 @@ ends; only these longest windows are counted.  A shorter phrase is the beginning
 windows, so Spark's ROLLUP over the columns of the windows sums its count, down to
 the number of all words.
 
-A window also ends before a pair of words that is too rare for any phrase.  That
-changes no count that matters, as a phrase is at most as frequent as its rarest
-pair, and leaves few different windows.  Frequent pairs are known by a Bloom filter:
-a rare one that passes is counted, and dropped later.
+A window also ends before a word or pair of words that is too rare for any phrase.
+That changes no count that matters, as a phrase is at most as frequent as its rarest
+pair, and leaves few different windows.  Frequent words and pairs are known by a
+Bloom filter: a rare one that passes is counted, and dropped later.
 """
 
 from __future__ import annotations
@@ -44,22 +44,23 @@ def lead_windows(rows: DataFrame, longest: int) -> DataFrame:
     return at.drop("words", "at")
 
 
-def _pair(i: int) -> Column:
-    """The hash of a window's words ``i - 1`` and ``i``; null if it ends before them."""
-    both = F.col(f"w{i - 1}").isNotNull() & F.col(f"w{i}").isNotNull()
-    return F.when(both, F.xxhash64("lang", f"w{i - 1}", f"w{i}"))
+def _run(i: int) -> Column:
+    """The hash of a window's word ``i`` with the one before it, if any; null if the
+    window ends before them."""
+    words = [f"w{j}" for j in (i - 1, i) if j >= 0]
+    return F.when(F.isnotnull(words[-1]) & F.isnotnull(words[0]), F.xxhash64("lang", *words))
 
 
 def phrase_counts(rows: DataFrame, longest: int, min_count: int) -> DataFrame:
     """``lang, words, a``: how often each phrase of up to ``longest`` words occurs, if
     ``min_count`` times or more; without words, the number of all words."""
     names = [f"w{i}" for i in range(longest)]
-    pairs = (lead_windows(rows, 2).select(_pair(1).alias("pair")).where("pair IS NOT NULL")
-             .groupBy("pair").agg(F.count("*").alias("n")).where(F.col("n") >= min_count).select("pair"))
-    frequent = BloomFilter(materialize(pairs, "frequent-pairs"))
+    runs = (lead_windows(rows, 2).select(F.explode_outer(F.array(_run(0), _run(1))).alias("run")).where("run IS NOT NULL")
+            .groupBy("run").agg(F.count("*").alias("n")).where(F.col("n") >= min_count).select("run"))
+    frequent = BloomFilter(materialize(runs, "frequent-runs"))
     windows = lead_windows(rows, longest)
-    for i in range(1, longest):
-        windows = frequent.marked(windows.withColumn("_pair", _pair(i)), "_pair", "_frequent")
+    for i in range(longest):
+        windows = frequent.marked(windows.withColumn("_run", _run(i)), "_run", "_frequent")
         windows = windows.withColumn(f"w{i}", F.when(F.col("_frequent"), F.col(f"w{i}")))
     counted = materialize(windows.groupBy("lang", *names).agg(F.count("*").alias("n")), "windows")
     summed = counted.rollup("lang", *names).agg(F.sum("n").alias("a"), F.grouping_id().alias("left_out"))

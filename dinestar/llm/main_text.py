@@ -57,15 +57,21 @@ NOISE = {"nav", "navbar", "navigation", "menu", "header", "masthead", "banner",
          "notices", "cookie", "cookies", "consent", "popup", "modal", "dialog", "form", "search", "newsletter", "subscribe",
          "comment", "comments", "respond", "disqus", "share", "sharing", "social", "related", "breadcrumb", "breadcrumbs",
          "toolbar", "pagination", "skip"}
+#: Words that names of noise are put together with.  A name with mostly other words,
+#: such as an id made from a heading, tells nothing: ``search-algorithms``.
+STRUCTURE = {"area", "author", "bar", "block", "body", "bottom", "box", "button", "container", "content", "entry", "global",
+             "group", "icon", "inner", "item", "items", "left", "link", "links", "list", "main", "meta", "outer", "page", "panel",
+             "post", "posts", "primary", "right", "secondary", "section", "site", "slot", "top", "unit", "widget", "wrap", "wrapper"}
 MAIN = {"article", "main", "content", "post", "entry", "story"}
 #: First words of names that tell what stands beside the text: ``has-sidebar``.
 BESIDE = {"has", "no", "with", "without"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-#: An element named like noise is a wrapper of the page if it holds more than half
-#: of the text and at most this share is text outside it.
+#: An element named like noise is a wrapper of the page if it holds more than half of
+#: the text, and the page's headline or all text but this share.
 OUTSIDE_WRAPPER = 0.05
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
+#: A quote opens a value only right after ``=``; one that is never closed is no quote.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)?)*+)>""", re.S)
 #: One attribute with its whole value; a quote left open goes on to the end.
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\s"'>][^\s>]*)))?""")
 _SPACE = re.compile(r"\s+")
@@ -86,7 +92,7 @@ def _name_says(tag: str, name: str) -> str:
         return ""
     if noise == {"header"}:  # that of an entry belongs to it; "main-header" is the site's
         return "main" if (MAIN - {"main"}).intersection(words) else "" if tag in HEADINGS else "header"
-    if noise or name == "hidden":
+    if noise and 2 * sum(word in NOISE or word in STRUCTURE for word in words) > len(words) or name == "hidden":
         return "partly" if len(words) > 1 else "noise"
     return "" if MAIN.isdisjoint(words) else "main"
 
@@ -150,8 +156,10 @@ def _judge(elements: list[_Element], sizes: list[int]) -> list[float]:
     for i, (parent, kind, says) in enumerate(elements):
         if says in ("noise", "header") and kind != "header" and hints[i] <= 0 and 2 * whole[i] > whole[0]:
             end = next((j for j in range(i + 1, len(elements)) if elements[j].parent < i), len(elements))
-            outside = [(hints[j], sizes[j]) for j in (*range(i), *range(end, len(elements))) if sizes[j] and hints[j] > 0]
-            if all(hint < 1 for hint, _ in outside) and sum(size for _, size in outside) <= OUTSIDE_WRAPPER * whole[0]:
+            outside = [j for j in (*range(i), *range(end, len(elements))) if sizes[j] and hints[j] > 0]
+            headline = next((j for j, element in enumerate(elements) if element.kind == "h1"), -1)
+            little = sum(sizes[j] for j in outside) <= OUTSIDE_WRAPPER * whole[0]
+            if all(hints[j] < 1 for j in outside) and (little or i < headline < end):
                 elements[i] = _Element(parent, kind, "")
                 hints = _hints(elements)
     return hints
@@ -181,7 +189,7 @@ def blocks_of(html: str) -> list[tuple[str, str, float, str]]:
         if found.start() > at:
             text.append(html[at:found.start()])
         at = found.end()
-        closing, tag, attributes = found.group(1, 2, 3) if found[2] else found.group(4, 5, 6)
+        closing, tag, attributes = found.groups()
         if not tag:
             continue
         tag = tag.lower()

@@ -14,11 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: Most blocks of the filter (8 bytes each).
-MOST_BLOCKS = 1 << 20
-BITS_PER_URL = 16
-BITS_SET = 5
-
+from dinestar.llm.bloom import MOST_BLOCKS, BloomFilter
 
 class Rule(NamedTuple):
     """Verdict for a host with its subdomains, where the path starts so."""
@@ -46,35 +42,15 @@ def canonical(url: Column) -> Column:
     return F.concat(host, F.regexp_replace(path_of(url), r"(/index\.html?)?/*$", ""))
 
 
-def _block(url: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(blocks)).cast("int")
-
-
-def _bits(url: Column) -> Column:
-    mixed = F.xxhash64(url, F.lit("bits"))
-    one = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"),
-                                    F.shiftright(mixed, 6 * i).bitwiseAND(F.lit(63)).cast("int"))
-    bits = one(0)
-    for i in range(1, BITS_SET):
-        bits = bits.bitwiseOR(one(i))
-    return bits
-
-
-def bloom_filter(listed: DataFrame, blocks: int) -> DataFrame:
-    """Columns ``block`` and ``word`` of the filter of URLs in column ``listed``."""
-    return listed.groupBy(_block(F.col("listed"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("listed"))).alias("word"))
-
-
-def in_list(rows: DataFrame, urls: DataFrame, url: str = "url") -> DataFrame:
+def in_list(rows: DataFrame, urls: DataFrame, url: str = "url", most_blocks: int = MOST_BLOCKS) -> DataFrame:
     """Add ``is_listed``: whether the canonical URL is that of a row of
     ``urls`` (its first column).  Null URLs are never listed."""
-    listed = urls.select(canonical(F.col(urls.columns[0])).alias("listed")).where("listed != ''").distinct()
-    blocks = min(MOST_BLOCKS, max(1, listed.count() * BITS_PER_URL // 64))
-    probed = (rows.withColumn("_url", canonical(F.col(url))).withColumn("_block", _block(F.col("_url"), blocks))
-              .join(F.broadcast(bloom_filter(listed, blocks)), F.col("_block") == F.col("block"), "left")
-              .withColumn("_maybe", F.coalesce(F.col("word").bitwiseAND(_bits(F.col("_url"))) == _bits(F.col("_url")), F.lit(False))))
-    exact = probed.where("_maybe").join(listed, F.col("_url") == F.col("listed"), "left").withColumn(
-        "is_listed", F.col("listed").isNotNull())
+    listed = urls.select(canonical(F.col(urls.columns[0])).alias("_listed_url")).where("_listed_url != ''").distinct()
+    known = BloomFilter(listed.select(F.xxhash64("_listed_url")), most_blocks)
+    own = rows.withColumn("_page_url", canonical(F.col(url)))
+    probed = known.marked(own.withColumn("_page_hash", F.xxhash64("_page_url")), "_page_hash", "_maybe")
+    exact = probed.where("_maybe").join(listed, F.col("_page_url") == F.col("_listed_url"), "left").withColumn(
+        "is_listed", F.col("_listed_url").isNotNull())
     others = probed.where("NOT _maybe").withColumn("is_listed", F.lit(False))
     columns = [c for c in rows.columns if c != "is_listed"] + ["is_listed"]
     return exact.select(*columns).unionAll(others.select(*columns))

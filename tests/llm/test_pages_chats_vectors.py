@@ -71,6 +71,24 @@ def test_words_in_attribute_values_are_no_attributes():
         assert marked_main(f"<div {attributes}>Notice</div><p>Story</p>") == ["Story"], attributes
 
 
+def test_quotes_within_values_open_nothing():
+    for attributes in ("title=it's", "href=/o'brien", 'alt=5"', "title = it's data-x=y'"):
+        assert marked_main(f"<p {attributes}>One</p><p>Two</p><p title='x'>Three it's</p>") == ["One", "Two", "Three it's"], attributes
+    assert marked_main("<p data-x='a > b' title=\"c='d\">One</p><p>Two's</p>") == ["One", "Two's"]
+
+
+def test_names_made_from_headings():
+    for name in ("id='search-algorithms'", "class='related-work'", "id=form-of-government", "id='the-comment-problem-in-physics'"):
+        assert marked_main(f"<article><p>One</p><section {name}><h2>Two</h2><p>Three</p></section></article>") == ["One", "Two", "Three"], name
+    for name in ("related-posts", "comment-list", "site-search", "cookie-banner", "sidebar-left"):
+        assert marked_main(f"<article><p>One</p><div class='{name}'>Two</div></article>") == ["One"], name
+
+
+def test_headline_tells_the_wrapper():
+    page = "<p>Buy now. Call us. Great deals. Read on.</p><div class='promo-page'><h1>Head</h1><p>A story of some length, told at leisure.</p></div>"
+    assert marked_main(page) == ["Buy now. Call us. Great deals. Read on.", "Head", "A story of some length, told at leisure."]
+
+
 def test_notices_repeated_within_articles(spark):
     def page(i: int) -> tuple[int, str, str]:
         return i, f"http://a.example/{i}", f"<article><h1>Head {i}</h1><div>Read our terms</div><p>Story {i}</p></article><div class=comments>Reply {i}</div>"
@@ -156,6 +174,16 @@ def test_urls(spark):
     assert url_filter.judge(pages.where("false"), rules, listed.where("false")).count() == 0
 
 
+def test_false_positives_of_the_filter_are_no_hits(spark):
+    """One block for 400 listed URLs lets everything pass; the join decides."""
+    pages = spark.createDataFrame([(i, f"http://h.example/{i}") for i in range(800)], "id long, url string").withColumns(
+        {name: F.lit("x") for name in ("block", "word", "listed", "is_listed")})
+    listed = spark.createDataFrame([(f"https://www.h.example/{i}/",) for i in range(0, 800, 2)], "url string")
+    for most_blocks in (1, 1 << 20):
+        found = url_filter.in_list(pages, listed, most_blocks=most_blocks).collect()
+        assert {r.id: r.is_listed for r in found} == {i: i % 2 == 0 for i in range(800)} and len(found) == 800
+
+
 def test_unwanted_hosts_of_many_topics(spark, tmp_path):
     hosts = {"poker-night.example.org": "block", "www.viagra.example.org": "block", "xxx.example.org": "block", "warez.example.org": "block",
              "adserver.example.org": "block", "essex.example.org": "allow", "alphabet.example.org": "allow", "news.example.org": "allow"}
