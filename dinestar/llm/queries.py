@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dinestar.llm import (chat_format, collocations, contamination, language_id, main_text, near_copies, neighbours,
                           packing, quality_rules, sentence_pieces, sharding, url_filter, vector_codes)
+from dinestar.sources.tables import materialize
 
 SHARDS = [f"shard-{i:04d}" for i in range(256)]
 URL_RULES = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "example.com", "/en/"),
@@ -112,11 +113,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The verdict on every page's URL.  The list of unwanted URLs is made of
-    the pages of hosts with unwanted words in their names."""
-    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
-    unwanted = pages.where(url_filter.host_of(F.col("url")).rlike(rf"\b({'|'.join(UNWANTED_HOSTS)})\b")).select("url")
-    return url_filter.judge(pages, URL_RULES, unwanted)
+    """The verdict on every page's URL.  The list of unwanted URLs is made of pages
+    with hardly any or mostly repeated text, so that other spellings of their URLs
+    are caught too, and of those on hosts with unwanted words in their names."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    shown = F.regexp_replace(F.regexp_replace("html", r"(?is)<(script|style|head)\b.*?</\1\s*>", " "), "<[^>]*>", " ")
+    poor = quality_rules.ledger(pages.select("url", shown.alias("text")), ["url"]).where(~quality_rules.passes("base")).select("url")
+    named = pages.where(url_filter.host_of(F.col("url")).rlike(rf"\b({'|'.join(UNWANTED_HOSTS)})\b")).select("url")
+    return url_filter.judge(pages, URL_RULES, materialize(poor.unionAll(named), "unwanted-urls"))
 
 
 def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -187,6 +187,11 @@ def test_false_positives_of_the_filter_are_no_hits(spark):
 def test_unwanted_hosts_of_many_topics(spark, tmp_path):
     hosts = {"poker-night.example.org": "block", "www.viagra.example.org": "block", "xxx.example.org": "block", "warez.example.org": "block",
              "adserver.example.org": "block", "essex.example.org": "allow", "alphabet.example.org": "allow", "news.example.org": "allow"}
-    rows = [(i, f"http://{host}/{i}") for i, host in enumerate(hosts)]
-    spark.createDataFrame(rows, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
-    assert {r.host: r.verdict for r in queries.judged_urls(spark, str(tmp_path)).collect()} == hosts
+    story = "<html><head><title>x</title></head><p>" + " ".join(f"word{i}" for i in range(30))
+    rows = [(i, f"http://{host}/{i}", story) for i, host in enumerate(hosts)]
+    # A page without text, and one with text at another spelling of its URL.
+    rows += [(20, "http://www.thin.example.org/a/", "<p>Nothing here"), (21, "https://thin.example.org/a?page=2", story), (22, "http://thin.example.org/b", story)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: (r.host, r.verdict) for r in queries.judged_urls(spark, str(tmp_path)).collect()}
+    assert dict(found[i] for i in range(len(hosts))) == hosts
+    assert [found[i][1] for i in (20, 21, 22)] == ["block", "block", "allow"]
