@@ -6,10 +6,10 @@ ends; only these longest windows are counted.  A shorter phrase is the beginning
 windows, so Spark's ROLLUP over the columns of the windows sums its count, down to
 the number of all words.
 
-A window also ends before a word or pair of words that is too rare for any phrase.
-That changes no count that matters, as a phrase is at most as frequent as its rarest
-pair, and leaves few different windows.  Frequent words and pairs are known by a
-Bloom filter: a rare one that passes is counted, and dropped later.
+A window also ends before a word, pair or triple of words that is too rare for any
+phrase.  That changes no count that matters, as a phrase is at most as frequent as
+its rarest part, and leaves few different windows.  Frequent ones are known by Bloom
+filters: a rare one that passes is counted, and dropped later.
 """
 
 from __future__ import annotations
@@ -44,24 +44,33 @@ def lead_windows(rows: DataFrame, longest: int) -> DataFrame:
     return at.drop("words", "at")
 
 
-def _run(i: int) -> Column:
-    """The hash of a window's word ``i`` with the one before it, if any; null if the
-    window ends before them."""
-    words = [f"w{j}" for j in (i - 1, i) if j >= 0]
-    return F.when(F.isnotnull(words[-1]) & F.isnotnull(words[0]), F.xxhash64("lang", *words))
+def _run(i: int, most: int) -> Column:
+    """The hash (40 bits) of a window's word ``i`` with up to ``most - 1`` words before
+    it; null if the window ends before them."""
+    words = [f"w{j}" for j in range(max(0, i - most + 1), i + 1)]
+    return F.when(F.isnotnull(words[-1]) & F.isnotnull(words[-2:][0]), F.shiftrightunsigned(F.xxhash64("lang", *words), 24))
+
+
+def _cut(windows: DataFrame, longest: int, frequent: BloomFilter, most: int) -> DataFrame:
+    """End every window before its first run of up to ``most`` words that is rare."""
+    for i in range(longest):
+        windows = frequent.marked(windows.withColumn("_run", _run(i, most)), "_run", "_frequent")
+        windows = windows.withColumn(f"w{i}", F.when(F.col("_frequent"), F.col(f"w{i}")))
+    return windows
 
 
 def phrase_counts(rows: DataFrame, longest: int, min_count: int) -> DataFrame:
     """``lang, words, a``: how often each phrase of up to ``longest`` words occurs, if
     ``min_count`` times or more; without words, the number of all words."""
     names = [f"w{i}" for i in range(longest)]
-    runs = (lead_windows(rows, 2).select(F.explode_outer(F.array(_run(0), _run(1))).alias("run")).where("run IS NOT NULL")
-            .groupBy("run").agg(F.count("*").alias("n")).where(F.col("n") >= min_count).select("run"))
-    frequent = BloomFilter(materialize(runs, "frequent-runs"))
-    windows = lead_windows(rows, longest)
-    for i in range(longest):
-        windows = frequent.marked(windows.withColumn("_run", _run(i)), "_run", "_frequent")
-        windows = windows.withColumn(f"w{i}", F.when(F.col("_frequent"), F.col(f"w{i}")))
+    often = lambda runs, label: materialize(runs.where("run IS NOT NULL").groupBy("run").agg(F.count("*").alias("n")).where(
+        F.col("n") >= min_count).select("run"), label)
+    runs = often(lead_windows(rows, 2).select(F.explode_outer(F.array(_run(0, 2), _run(1, 2))).alias("run")), "frequent-pairs")
+    most = min(longest, 3)
+    if most == 3:
+        triples = _cut(lead_windows(rows, 3), 3, BloomFilter(runs), 2).select(_run(2, 3).alias("run"))
+        runs = runs.unionAll(often(triples, "frequent-triples"))
+    windows = _cut(lead_windows(rows, longest), longest, BloomFilter(runs), most)
     counted = materialize(windows.groupBy("lang", *names).agg(F.count("*").alias("n")), "windows")
     summed = counted.rollup("lang", *names).agg(F.sum("n").alias("a"), F.grouping_id().alias("left_out"))
     # A set bit for each column summed over: all but the language and the phrase's words.
