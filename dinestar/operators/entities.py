@@ -62,3 +62,35 @@ def connected_urls(raw: DataFrame) -> DataFrame:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("url_key", F.col("label").alias("cluster_key"), "cluster_size")
+
+
+def link_paths(raw: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The shortest chain of shared numbers from each url key to its cluster's key:
+    ``steps``, and the next url key on the way there with the number both carry
+    (the smallest, where several chains are as short).
+
+    ``clusters`` has a ``url_key`` and ``cluster_key`` for every url of ``raw``
+    (:func:`connected_urls`).  The search goes out from all cluster keys at once, one
+    link a round.  Numbers are done once reached, so each is followed only once, also
+    one that very many urls carry; a round's results are written to the shared
+    checkpoint folder."""
+    edges = materialize(raw.select(url_key("url").alias("url_key"), F.explode(phone_numbers("phone")).alias("number")).distinct(), "edges")
+    found = border = clusters.where("url_key = cluster_key").select(
+        "url_key", F.lit(0).cast("bigint").alias("steps"), F.lit(None).cast("string").alias("previous_url_key"),
+        F.lit(None).cast("string").alias("shared_number"))
+    steps = 0
+    while True:
+        steps += 1
+        numbers = materialize(edges.join(border.select("url_key"), "url_key").groupBy("number").agg(
+            F.min("url_key").alias("previous")), "reached-numbers")
+        # Urls reached before the last round have no numbers left, so only that round's are known already.
+        border = materialize(
+            edges.join(numbers, "number").groupBy("url_key").agg(F.min(F.struct("previous", "number")).alias("link"))
+            .join(border.select("url_key"), "url_key", "left_anti")
+            .select("url_key", F.lit(steps).cast("bigint").alias("steps"), F.col("link.previous").alias("previous_url_key"),
+                    F.col("link.number").alias("shared_number")), "reached-urls")
+        if border.isEmpty():
+            break
+        found = found.unionAll(border)
+        edges = materialize(edges.join(numbers, "number", "left_anti"), "edges")
+    return clusters.select("url_key", "cluster_key").join(found, "url_key")

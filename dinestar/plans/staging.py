@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dinestar.functions import url_key
+from dinestar.operators import trends
 from dinestar.session import input_tag, job_dir, warehouse_dir
 from dinestar.sources import content_tag, is_folder, read_table, table_path, write_version
 from dinestar.sources.staged_csv import snapshot_day
+from dinestar.sources.tables import materialize
 from dinestar.streaming import DropIngest
 
 DROPS_TABLE = "listing_drops"
@@ -116,6 +118,17 @@ def restaurant_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_distinct("day").alias("snapshots")))
 
 
+def monthly_report_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The business report's answers for every month of snapshots, each beside its
+    value in the month before; malformed records are set aside with their path."""
+    ingest = drop_ingest(spark, tables_dir)
+    root = f"{job_dir(spark, 'monthly_report_trend')}/{input_tag(tables_dir)}"
+    write_version(ingest.quarantine(), f"{root}/quarantine")
+    listings = ingest.listings().withColumn("month", F.trunc(snapshot_day("path"), "month"))
+    answers = materialize(trends.monthly_answers(listings), "monthly-answers")
+    return spark.read.parquet(write_version(trends.monthly_trend(answers), f"{root}/trend"))
+
+
 # Jobs of this module, runnable by name.
 JOBS = (
     "stage_manifest",
@@ -127,4 +140,5 @@ JOBS = (
     "snapshot_city_counts_late",
     "restaurant_first_seen",
     "upload_changes",
+    "monthly_report_trend",
 )
