@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from dinestar.sources import csv_tokenizer
-from dinestar.sources.staged_csv import RECORDS_SCHEMA, files_as_drops
 
 #: Text that needs quotes.  A byte-order mark at the start of a file would be dropped.
 NEEDS_QUOTES = r'[",\r\n]|^[ \ufeff]| \z|^(\\N)?\z'
-#: Files are read back whole, so they are kept to so many records.
+#: A file is read back by one task, so files are kept to so many records.
 RECORDS_PER_FILE = 100_000
+#: More bytes than any file has.
+WHOLE_FILE = 1 << 60
 
 
 def _as_text_columns(df: DataFrame) -> DataFrame:
@@ -59,9 +60,14 @@ def export_csv(df: DataFrame, path: str, single: bool = False) -> str:
 
 
 def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read an export back as text columns named ``columns``."""
-    files = files_as_drops(spark.read.format("text").option("wholetext", "true").load(path))
-    records = files.mapInPandas(lambda batches: csv_tokenizer.parse_batches(batches, header=False), RECORDS_SCHEMA)
+    """Read an export back as text columns named ``columns``.  Each file is read by one
+    task, line by line, so a large file needs memory for a record, not for all of it."""
+    reading = spark.newSession()  # for settings that keep files in one piece, without changing the caller's
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        reading.conf.set(setting, str(WHOLE_FILE))
+    lines = reading.read.format("text").option("lineSep", "\n").load(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "value")
+    records = lines.mapInPandas(csv_tokenizer.parse_lines, "path string, fields array<string>")
     return records.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(columns)])
 
 

@@ -1,17 +1,20 @@
 """Tokenising staged CSV files inside Spark tasks.
 
 This module holds only the code that runs in Python workers: the per-file
-tokenizer and the ``mapInPandas`` function around it.  It is shipped to the
-workers by value (see :func:`dinestar.sources.staged_csv.parse_files`), so
-executors need no installed copy of the package.
+tokenizer and the ``mapInPandas`` functions around it.  It is shipped to the
+workers by value, so executors need no installed copy of the package.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _QUOTED = re.compile(r'"((?:[^"]++|"")*+)"')  # possessive: an unclosed quote fails at once
 _UNQUOTED = re.compile(r'(?:[^,\r\n]|\r(?!\n))*')
@@ -71,9 +74,9 @@ def split_records(text: str) -> list[list[str | None]]:
 CHUNK = 20000
 
 
-def parse_batches(batches: Iterator[pd.DataFrame], header: bool = True) -> Iterator[pd.DataFrame]:
+def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: one output row per record of every file, without
-    its first line if that is a ``header``."""
+    its header line."""
     columns: dict[str, list] = {"path": [], "modified_at": [], "record_no": [], "n_fields": [], "fields": []}
 
     def frame() -> pd.DataFrame:
@@ -89,8 +92,7 @@ def parse_batches(batches: Iterator[pd.DataFrame], header: bool = True) -> Itera
     for pdf in batches:
         for path, stamp, body in zip(pdf["path"], pdf["modified_at"], pdf["body"]):
             records = iter_records(body)
-            if header:
-                next(records, None)
+            next(records, None)
             for i, fields in enumerate(records, start=1):
                 columns["path"].append(path)
                 columns["modified_at"].append(stamp)
@@ -101,3 +103,25 @@ def parse_batches(batches: Iterator[pd.DataFrame], header: bool = True) -> Itera
                     yield frame()
     if columns["path"]:
         yield frame()
+
+
+def parse_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body for well-formed files without headers that arrive line by
+    line (``path, start, value``), each file in one task and in order: ``path`` and
+    ``fields`` of every record.  A line belongs to the record before it while a
+    quote is open, so only one record is held at a time, whatever the file's size."""
+    lines: list[str] = []
+    inside = False
+    for pdf in batches:
+        if pdf["start"].any():
+            raise RuntimeError("a file was split between tasks, so its records cannot be told apart")
+        paths, records = [], []
+        for path, line in zip(pdf["path"], pdf["value"]):
+            lines.append(line)
+            inside ^= line.count('"') % 2 == 1
+            if not inside:
+                for fields in iter_records("\n".join(lines)):
+                    paths.append(path)
+                    records.append(fields)
+                lines.clear()
+        yield pd.DataFrame({"path": pd.Series(paths, dtype=object), "fields": pd.Series(records, dtype=object)})

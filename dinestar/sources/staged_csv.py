@@ -24,15 +24,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
 from dinestar.schemas import LISTING_COLUMNS
 from dinestar.sources import csv_tokenizer
 
-cloudpickle.register_pickle_by_value(csv_tokenizer)
-
 _SNAPSHOT = r"snapshot=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 RECORDS_SCHEMA = T.StructType([

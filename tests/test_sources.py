@@ -6,8 +6,10 @@ import os
 import tempfile
 import time
 
+from pyspark.sql import functions as F
+
 from dinestar.sources import content_tag, current_version, read_current, table_path, write_version
-from dinestar.sources.csv_files import export_csv, read_export
+from dinestar.sources.csv_files import export_csv, export_single_file, read_export
 
 
 def test_versions_advance_and_skip_incomplete(spark):
@@ -49,3 +51,20 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert [r.v for r in back] == values
     written = "".join(r.value + "\n" for r in spark.read.text(path).collect())
     assert all(line in written for line in ('2," lead"\n', '3,"trail "\n', '4,""\n', '5,\\N\n', '6,"q""q"\n', '9,"\\N"\n', "8,tab\t\n"))
+
+
+def test_large_export_is_read_in_one_piece(spark):
+    """A single file that Spark would split many times, with line breaks and quotes in its fields."""
+    df = spark.range(40_000).select(F.col("id").cast("string").alias("i"), F.concat(
+        F.lit('said "yes",\n\r\n'), F.repeat(F.lit("x\n"), (F.col("id") % 40).cast("int"))).alias("text"))
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "out")
+    export_single_file(df, path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 8
+        back = read_export(spark, path, df.columns)
+        assert back.count() == 40_000
+        assert back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
