@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dinestar.functions import url_key
-from dinestar.operators import trends
+from dinestar.operators import sketches, trends
 from dinestar.session import input_tag, job_dir, warehouse_dir
 from dinestar.sources import content_tag, is_folder, read_table, table_path, write_version
 from dinestar.sources.staged_csv import snapshot_day
@@ -118,6 +118,19 @@ def restaurant_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_distinct("day").alias("snapshots")))
 
 
+def vanished_restaurants(spark: SparkSession, tables_dir: str, absent_days: int = 30) -> DataFrame:
+    """Restaurants missing from all snapshots for ``absent_days`` after a run of
+    appearances, with the run's first and last day.  Files that arrive over seven days
+    late do not count, so what is reported stays true."""
+    return drop_ingest(spark, tables_dir).vanished(absent_days)
+
+
+def snapshot_overlap_estimate(spark: SparkSession, tables_dir: str, back: int = 12) -> DataFrame:
+    """About how many restaurants each snapshot day shares with each of the ``back``
+    days before it, from sketches kept with the file versions."""
+    return sketches.overlaps(drop_ingest(spark, tables_dir).restaurants_by_day(), back)
+
+
 def monthly_report_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The business report's answers for every month of snapshots, each beside its
     value in the month before; malformed records are set aside with their path."""
@@ -140,5 +153,7 @@ JOBS = (
     "snapshot_city_counts_late",
     "restaurant_first_seen",
     "upload_changes",
+    "vanished_restaurants",
+    "snapshot_overlap_estimate",
     "monthly_report_trend",
 )

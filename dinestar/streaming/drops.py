@@ -8,9 +8,9 @@ Each micro-batch is handled by ``foreachBatch``:
 1. every file version in the batch is tokenised once and its records are
    written to ``parsed/batch=<id>/attempt=<name>``;
 2. small per-version contributions are derived from them and written to
-   ``city_counts/`` and ``cuisine_counts/`` in the same way;
-3. the batch's version list (sizes, record counts, lateness) is written to
-   ``versions/``;
+   ``city_counts/``, ``cuisine_counts/`` and ``restaurants/`` in the same way;
+3. the batch's version list (sizes, record counts, lateness and a sketch of the
+   restaurants) is written to ``versions/``;
 4. the attempt is committed: its name goes to ``commits/<id>``, unless another
    attempt at the batch was first;
 5. optionally, the current totals are refreshed as new versions under
@@ -37,15 +37,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from dinestar.functions import norm, split_list
+from dinestar.functions import norm, split_list, url_key
 from dinestar.schemas import DROPS_SCHEMA, LISTING_COLUMNS as _COLUMNS
 from dinestar.sources import read_current, write_version
 from dinestar.sources.shared import exclusive, file_system, move_if_free, write_text
 from dinestar.sources.staged_csv import files_as_drops, malformed_rows, parse_files, snapshot_day
+from dinestar.streaming.absences import absences
 
 # Files are never too old to load.  (Spark's source skips those a week older than the newest by default.)
 MAX_FILE_AGE = "36500d"
 ON_TIME_DAYS = 8   # a version is on time before its snapshot day's midnight plus 8 days
+#: Sketches keep up to 2 to this power hashes: 8 bytes each, and 0.8 % standard error.
+SKETCH_SIZE = 14
 
 
 class DropIngest:
@@ -115,7 +118,14 @@ class DropIngest:
          .groupBy("path", "modified_at", "city", norm("token").alias("cuisine"))
          .agg(F.count(F.lit(1)).alias("total_orders"))
          .write.parquet(f"{root}/cuisine_counts/{place}"))
+        on_time = F.col("modified_at") < F.timestamp_add(
+            "DAY", F.lit(ON_TIME_DAYS), F.col("snapshot_day").cast("timestamp_ntz"))
+        (rows.where("url IS NOT NULL")
+         .select("path", "modified_at", snapshot_day("path").alias("snapshot_day"), url_key("url").alias("url_key")).distinct()
+         .withColumn("on_time", on_time).write.parquet(f"{root}/restaurants/{place}"))
+        url = F.when(F.col("n_fields") == len(_COLUMNS), url_key(F.col("fields")[_COLUMNS.index("url")]))
         counts = parsed.groupBy("path", "modified_at").agg(
+            F.theta_sketch_agg(url, SKETCH_SIZE).alias("restaurants"),
             F.count_if(F.col("n_fields") == len(_COLUMNS)).alias("records"),
             F.count_if(F.col("n_fields") != len(_COLUMNS)).alias("malformed"))
         versions = (drops.select("path", "modified_at", "size_bytes",
@@ -124,9 +134,8 @@ class DropIngest:
                     .select("path", "modified_at", "size_bytes", "size_matches",
                             F.coalesce("records", F.lit(0)).alias("records"),
                             F.coalesce("malformed", F.lit(0)).alias("malformed"),
-                            snapshot_day("path").alias("snapshot_day"))
-                    .withColumn("on_time", F.col("modified_at") <
-                                F.timestamp_add("DAY", F.lit(ON_TIME_DAYS), F.col("snapshot_day").cast("timestamp_ntz"))))
+                            snapshot_day("path").alias("snapshot_day"), "restaurants")
+                    .withColumn("on_time", on_time))
         versions.write.parquet(f"{root}/versions/{place}")
         draft = f"{root}/_{attempt}"
         write_text(self.spark, f"{draft}/{attempt}", "")
@@ -167,9 +176,11 @@ class DropIngest:
         "cuisine_counts": "path string, modified_at timestamp_ntz, city string, cuisine string, "
                           "total_orders bigint, batch int",
         "versions": "path string, modified_at timestamp_ntz, size_bytes bigint, size_matches boolean, records bigint, "
-                    "malformed bigint, snapshot_day date, on_time boolean, batch int",
+                    "malformed bigint, snapshot_day date, restaurants binary, on_time boolean, batch int",
     }
 
+    _RESTAURANTS = "path string, modified_at timestamp_ntz, snapshot_day date, url_key string, on_time boolean"
+
     def _read(self, name: str) -> DataFrame:
         root = f"{self.state_root}/{name}"
         paths = [f"{root}/batch={batch}/attempt={attempt}" for batch, attempt in sorted(self._commits().items())]
@@ -250,5 +261,28 @@ class DropIngest:
         return (counts.select(snapshot_day("path").alias("snapshot_day"), "city", "records")
                 .groupBy("snapshot_day", "city").agg(F.sum("records").cast("bigint").alias("records")))
 
+    def restaurants_by_day(self) -> DataFrame:
+        """``day`` and a sketch of its ``restaurants``, merged from those of the files'
+        current versions; reads no records."""
+        current = self.versions().join(self.current_versions(), ["path", "modified_at", "batch"], "left_semi")
+        return (current.where("snapshot_day IS NOT NULL").groupBy(F.col("snapshot_day").alias("day"))
+                .agg(F.theta_union_agg("restaurants", SKETCH_SIZE).alias("restaurants")))
+
+    def vanished(self, absent_days: int) -> DataFrame:
+        """Absences of ``absent_days`` or more that are certain by now (see
+        :mod:`.absences`), from a second stream over what this one wrote.  It remembers
+        restaurants seen lately only, and its results are appended for good."""
+        root = f"{self.state_root}/absences-{absent_days}"
+        fs, path = file_system(self.spark, root)
+        with exclusive(self.spark, root):
+            for folder in (f"{self.state_root}/restaurants", f"{root}/found"):
+                fs.mkdirs(path(folder))
+            sightings = (self.spark.readStream.schema(self._RESTAURANTS).option("maxFileAge", MAX_FILE_AGE)
+                         .option("recursiveFileLookup", "true").parquet(f"{self.state_root}/restaurants"))
+            (absences(sightings.where("on_time"), absent_days, ON_TIME_DAYS).writeStream
+             .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
+             .start(f"{root}/found", format="parquet", outputMode="append").awaitTermination())
+        return self.spark.read.schema("url_key string, first_day date, last_day date").parquet(f"{root}/found")
+
     def late_versions(self) -> DataFrame:
         return self.versions().where(~F.col("on_time")).select("path", "modified_at", "snapshot_day")

@@ -10,7 +10,7 @@ from dinestar.jobs import catalogue
 
 def test_catalogue_lists_callable_jobs():
     jobs = catalogue()
-    assert len(jobs) == 84
+    assert len(jobs) == 87
     for name, job in jobs.items():
         params = list(inspect.signature(job).parameters)
         assert params[:2] == ["spark", "tables_dir"], name
