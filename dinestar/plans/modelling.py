@@ -343,35 +343,55 @@ def star_schema_refresh(spark: SparkSession, tables_dir: str, as_of: dt.datetime
     files arrive.
 
     Only file versions without facts are looked up, each record at the member
-    with the smallest id; a key that no member has gets one new member.  Then
-    the table of staged facts is written anew, without those of replaced
-    versions, so a run that fails changes nothing and can be repeated.  Beside
-    it lie the four dimensions, the stored and staged facts together, and the
-    malformed records."""
-    ingest = drop_ingest(spark, tables_dir)
-    root = f"{job_dir(spark, 'star_schema_refresh')}/{input_tag(tables_dir)}"
+    with the smallest id; a key that no member has gets one new member.  Their
+    facts are added to the table in one commit and earlier ones are not written
+    again, so a run costs what has arrived since the last, and one that fails changes
+    nothing and can be repeated.  :func:`refreshed_facts` reads the whole table.
+    Beside it lie the four dimensions and the malformed records."""
+    ingest, root = drop_ingest(spark, tables_dir), _refresh_dir(spark, tables_dir)
     with exclusive(spark, f"{root}/writers"):
-        return _refresh_star(spark, tables_dir, as_of, ingest, root)
+        _add_staged_facts(spark, tables_dir, as_of, ingest, root)
+    return _staged_facts(spark, ingest, root).select("path", "fact_id", *KEYS, *FACT_VALUES, *MEASURES)
 
 
-def _refresh_star(spark: SparkSession, tables_dir: str, as_of: dt.datetime, ingest: DropIngest, root: str) -> DataFrame:
-    version = ["path", "modified_at"]
+FACT_VALUES = ("name", "url", "phone", "dishes_liked", "cuisines", "listed_in_type")
+VERSION = ("path", "modified_at")
+
+
+def _refresh_dir(spark: SparkSession, tables_dir: str) -> str:
+    return f"{job_dir(spark, 'star_schema_refresh')}/{input_tag(tables_dir)}"
+
+
+def refreshed_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table as :func:`star_schema_refresh` left it: the stored facts and those
+    of the staged files' latest versions, with keys and measures."""
+    staged = _staged_facts(spark, drop_ingest(spark, tables_dir, run=False), _refresh_dir(spark, tables_dir))
+    return narrow(read_table(spark, tables_dir, "known_facts")).unionByName(narrow(staged))
+
+
+def _staged_facts(spark: SparkSession, ingest: DropIngest, root: str) -> DataFrame:
+    """Facts of all runs but those whose file has been uploaded again."""
+    runs = TableLog(spark, f"{root}/staged_facts").snapshot()[1]
+    return spark.read.parquet(*runs.values()).join(ingest.current_versions().select(*VERSION), [*VERSION], "left_semi")
+
+
+def _add_staged_facts(spark: SparkSession, tables_dir: str, as_of: dt.datetime, ingest: DropIngest, root: str) -> None:
     write_version(ingest.quarantine(), f"{root}/quarantine")
+    log = TableLog(spark, f"{root}/staged_facts")
+    run, earlier = log.snapshot()
     records = ingest.records().where("name IS NOT NULL").withColumn("dishes_liked", F.col("dish_liked"))
-    stored, earlier = read_table(spark, tables_dir, "known_facts"), read_current(spark, f"{root}/staged_facts")
-    start = next_key(stored, "fact_id")
-    if earlier is not None:
-        start = max(start, next_key(earlier, "fact_id"))
-        records = records.join(earlier.select(*version).distinct(), version, "left_anti")
-        earlier = earlier.join(ingest.current_versions().select(*version), version, "left_semi")
+    start = next_key(read_table(spark, tables_dir, "known_facts"), "fact_id")
+    if earlier:
+        facts = spark.read.parquet(*earlier.values())
+        start = max(start, next_key(facts, "fact_id"))
+        records = records.join(facts.select(*VERSION).distinct(), [*VERSION], "left_anti")
     records = materialize(records, "new-records")
+    if earlier and records.isEmpty():
+        return
     dims = merge_dimensions(spark, tables_dir, f"{root}/dims", as_of, records, one_per_key=True)
     first = {spec.name: D.first_members(dims[spec.name], spec) for spec in D.ALL_DIMENSIONS}
-    values = ("name", "url", "phone", "dishes_liked", "cuisines", "listed_in_type")
-    new = with_new_ids(lookup_facts(records, first, "left", keep=(*version, *values)), start)
-    facts = _write_and_read(new if earlier is None else earlier.unionByName(new), f"{root}/staged_facts")
-    write_version(narrow(stored).unionByName(narrow(facts)), f"{root}/fact_restaurant")
-    return facts.select("path", "fact_id", *KEYS, *values, *MEASURES)
+    new = with_new_ids(lookup_facts(records, first, "left", keep=(*VERSION, *FACT_VALUES)), start)
+    log.add_paths({f"run-{run + 1}": write_version(new, f"{root}/staged_facts/runs")})
 
 
 def _with_member_attributes(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

@@ -39,7 +39,11 @@ def test_new_uploads_replace_facts_and_members_stay(spark):
     second = modelling.star_schema_refresh(spark, folder).collect()
     assert sorted((r.path, r.url) for r in second) == [(one, "new/b"), (one, "new/c"), (two, "new/b")]
     assert {r.restaurant_id for r in second if r.url == "new/b"} == {ids["new/b"]}
-    assert [r for r in second if r.path == two] == [r for r in first if r.path == two]
+    assert sorted(r for r in second if r.path == two) == sorted(r for r in first if r.path == two)
+    assert len({r.fact_id for r in [*first, *second]}) == 6
+    stored = read_table(spark, folder, "known_facts").count()
+    whole = modelling.refreshed_facts(spark, folder)
+    assert whole.count() == stored + 3 and whole.select("fact_id").distinct().count() == stored + 3
 
 
 def test_members_with_one_match_key_are_added_once(spark):
