@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dinestar.operators import history, reviews
 from dinestar.plans import insights
 from dinestar.session import input_tag, job_dir
+from dinestar.sources import read_current
 from tests.conftest import tables
 
 
@@ -157,7 +158,7 @@ def test_history_closes_versions_on_change(spark):
 
 
 def _evaluation(spark, job, folder):
-    return spark.read.parquet(f"{job_dir(spark, job)}/{input_tag(folder)}/evaluation").first()
+    return read_current(spark, f"{job_dir(spark, job)}/{input_tag(folder)}/evaluation").first()
 
 
 def test_rating_prediction_beats_mean(spark):
