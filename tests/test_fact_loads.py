@@ -4,6 +4,7 @@ copies of each inner fact plus the left facts."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from dinestar.plans import modelling, reference_sql
@@ -94,3 +95,13 @@ def test_new_batch_at_same_location_is_loaded(spark):
     assert second.agg(F.min("fact_id")).first()[0] > first_max
     assert sorted(tuple(r) for r in modelling.fact_incremental_load(spark, folder).collect()) == \
         sorted(tuple(r) for r in second.collect())
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", ["fact_incremental_load"])
+def test_loaded_facts_are_read_without_lookups(spark, job):
+    plan = _plan(getattr(modelling, job)(spark, tables("sf0.001")))
+    assert "Join" not in plan and "Exchange" not in plan
