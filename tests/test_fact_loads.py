@@ -7,6 +7,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from dinestar.operators import facts as fact_loads
 from dinestar.plans import modelling, reference_sql
 from dinestar.sources import read_current
 from tests.compare import assert_same_rows
@@ -105,3 +106,12 @@ def _plan(df):
 def test_loaded_facts_are_read_without_lookups(spark, job):
     plan = _plan(getattr(modelling, job)(spark, tables("sf0.001")))
     assert "Join" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("job", ["fact_inner", "fact_left"])
+def test_members_in_several_lists(spark, monkeypatch, job):
+    monkeypatch.setattr(fact_loads, "MEMBERS", 2)
+    folder = tables("sf0.01")
+    facts = getattr(modelling, job)(spark, folder)
+    assert _unique(facts, "fact_id")
+    assert_same_rows(facts.drop("fact_id"), folder, reference_sql(f"{job}_without_ids"))
