@@ -4,11 +4,14 @@ copies of each inner fact plus the left facts."""
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
 from dinestar.operators import facts as fact_loads
 from dinestar.plans import modelling, reference_sql
+from dinestar.session import checkpoint_dir
 from dinestar.sources import read_current
 from tests.compare import assert_same_rows
 from tests.conftest import tables
@@ -108,6 +111,14 @@ def test_loaded_facts_are_read_without_lookups(spark, job):
     assert "Join" not in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("job", ["fact_inner", "fact_left"])
+def test_loads_write_facts_once(spark, job):
+    copies = f"{checkpoint_dir(spark).removeprefix('file:')}/dinestar/keys-*"
+    before = len(glob.glob(copies))
+    getattr(modelling, job)(spark, tables("sf0.001"))
+    assert len(glob.glob(copies)) == before
+
+
 @pytest.mark.parametrize("job", ["fact_inner", "fact_left"])
 def test_members_in_several_lists(spark, monkeypatch, job):
     monkeypatch.setattr(fact_loads, "MEMBERS", 2)
