@@ -9,6 +9,7 @@ the same side.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -72,6 +73,9 @@ def restaurant_features(raw: DataFrame) -> DataFrame:
 #: Tags are hashed to so many features: none is left out, and a restaurant's
 #: size in a tree's memory is fixed however many tags there are.
 TAG_FEATURES = 1 << 12
+#: Restaurants of one training partition.  Trees keep all features of each, 16 KB,
+#: and read them again for every level, so more restaurants are more tasks.
+TRAINED_TOGETHER = 1 << 13
 
 
 def rating_pipeline() -> Pipeline:
@@ -87,11 +91,12 @@ def train_rating_model(features: DataFrame) -> tuple[PipelineModel, Evaluation]:
     rated = features.where(F.col("label").isNotNull())
     train = rated.where(~held_out(F.col("url_key")))
     test = rated.where(held_out(F.col("url_key")))
-    model = rating_pipeline().fit(train)
+    train_rows = train.count()
+    model = rating_pipeline().fit(train.repartition(max(1, math.ceil(train_rows / TRAINED_TOGETHER)), "url_key"))
     mean = train.agg(F.avg("label")).first()[0]
     scored = model.transform(test).withColumn("baseline", F.lit(mean))
     return model, Evaluation(_mae(scored, "prediction", "label"), _mae(scored, "baseline", "label"),
-                             train.count(), test.count())
+                             train_rows, test.count())
 
 
 def predict_unrated(model: PipelineModel, features: DataFrame) -> DataFrame:

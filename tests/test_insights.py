@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dinestar.operators import history, reviews
+from dinestar.operators import history, learning, reviews
 from dinestar.plans import insights
 from dinestar.session import input_tag, job_dir
 from dinestar.sources import read_current
@@ -203,3 +203,21 @@ def test_entity_resolution_long_chain(spark):
            for r in entities.connected_urls(spark.createDataFrame(rows, "url string, phone string")).collect()}
     assert got["lone"] == ("lone", 1)
     assert {v for k, v in got.items() if k != "lone"} == {("u000", 60)}
+
+
+def test_training_partitions_hold_few_restaurants(spark, monkeypatch):
+    sizes = []
+
+    class Watched:
+        def fit(self, train):
+            sizes.extend(r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect())
+            return pipeline.fit(train)
+
+    features = learning.restaurant_features(spark.read.parquet(f"{tables('sf0.01')}/listings_raw.parquet")).coalesce(1).cache()
+    pipeline = learning.rating_pipeline()
+    pipeline.getStages()[-1].setMaxIter(1)
+    monkeypatch.setattr(learning, "TRAINED_TOGETHER", 20)
+    monkeypatch.setattr(learning, "rating_pipeline", Watched)
+    _, evaluation = learning.train_rating_model(features)
+    assert sum(sizes) == evaluation.train_rows > 100
+    assert max(sizes) < 60
