@@ -105,7 +105,7 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", ["fact_incremental_load"])
+@pytest.mark.parametrize("job", ["fact_incremental_load", "fact_accumulated"])
 def test_loaded_facts_are_read_without_lookups(spark, job):
     plan = _plan(getattr(modelling, job)(spark, tables("sf0.001")))
     assert "Join" not in plan and "Exchange" not in plan
