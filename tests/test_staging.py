@@ -9,11 +9,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from dinestar.plans import reference_sql, staging
 from dinestar.schemas import LISTING_COLUMNS
+from dinestar.sources import csv_tokenizer
 from dinestar.sources.csv_tokenizer import split_records
 from dinestar.streaming import DropIngest
 from tests.compare import assert_same_rows, normalise
@@ -41,6 +43,14 @@ def test_tokenizer_blank_trailing_line_and_lone_cr():
     assert split_records("") == []
 
 
+def test_parsed_records_are_handed_back_in_small_batches():
+    # Made up for the test: forty records of a million characters.
+    body = HEADER + "\n" + "\n".join(["x" * 1_000_000 + "," * 16] * 40)
+    files = pa.record_batch({"path": ["a"], "modified_at": [dt.datetime(2024, 1, 1)], "body": [body]})
+    sizes = [batch.num_rows for batch in csv_tokenizer.parse_batches(iter([files]))]
+    assert sum(sizes) == 40 and max(sizes) <= 5
+
+
 def _brute_force(folder):
     """Records per file version, read with the tokenizer row by row."""
     table = pq.read_table(os.path.join(folder, "listing_drops.parquet")).to_pylist()
