@@ -2,7 +2,7 @@
 
 Restaurants are compared by their tags: the cuisines and liked dishes of all
 their listings.  Within a neighbourhood they meet in blocks of bounded size,
-each pair of blocks in one task, which counts shared tags as a product of
+each pair of blocks once, in one task, which counts shared tags as a product of
 matrices and passes on only the most similar of each restaurant.  A busy
 neighbourhood is therefore many tasks, not a large one; its work grows with the
 square of its restaurants.
@@ -53,19 +53,22 @@ def shared_tags(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 def _best_of_blocks(k: int):
     def best(table: pa.Table) -> pa.Table:
-        asked = table.column("asked").to_numpy()
+        own = table.column("own").to_numpy()
         names = np.array(table.column("url_key").to_pylist(), dtype=object)
         tags = [np.array(t, np.int64) for t in table.column("tags").to_pylist()]
-        left, right = np.flatnonzero(asked), np.flatnonzero(~asked)
+        a, b = (table.column(c)[0].as_py() for c in "ab")
+        left, right = np.flatnonzero(own == a), np.flatnonzero(own == b)
         found: list[tuple[str, str, float]] = []
         if len(left) and len(right):
             shared = shared_tags([tags[i] for i in left], [tags[i] for i in right])
             sizes = np.array([len(t) for t in tags], float)
             similarity = shared / (sizes[left][:, None] + sizes[right][None, :] - shared)
             similarity[names[left][:, None] == names[right][None, :]] = 0
-            first = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
-            found = [(names[left[i]], names[right[j]], similarity[i, j])
-                     for i, js in enumerate(first) for j in js if similarity[i, j] > 0]
+            views = [(left, right, similarity)] + ([(right, left, similarity.T)] if a != b else [])
+            for asking, asked, near in views:
+                first = np.argsort(-near, axis=1, kind="stable")[:, :k]
+                found += [(names[asking[i]], names[asked[j]], near[i, j])
+                          for i, js in enumerate(first) for j in js if near[i, j] > 0]
         columns = zip(*found, strict=True) if found else ([], [], [])
         return pa.table([pa.array(c, t) for c, t in zip(columns, [pa.string(), pa.string(), pa.float64()], strict=True)],
                         ["url_key", "similar_url_key", "similarity"])
@@ -82,11 +85,10 @@ def similar_restaurants(raw: DataFrame, k: int = 5) -> DataFrame:
     placed = (homes.join(blocks, "location").join(restaurant_tags(raw), "url_key")
               .withColumn("own", F.pmod(F.xxhash64("url_key"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    columns = lambda asking, asked: ["url_key", "tags", "location", F.col("own").alias(asking), F.col("other").alias(asked)]
-    met = (placed.select(*columns("a", "b"), F.lit(True).alias("asked"))
-           .unionByName(placed.select(*columns("b", "a"), F.lit(False).alias("asked"))))
+    met = placed.select("url_key", "tags", "location", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
     found = met.groupBy("location", "a", "b").applyInArrow(
-        _best_of_blocks(k), "url_key string, similar_url_key string, similarity double").distinct()
-    rank = F.row_number().over(Window.partitionBy("url_key").orderBy(F.desc("similarity"), "similar_url_key"))
-    return (found.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= k)
-            .select("url_key", "rank", "similar_url_key", "similarity"))
+        _best_of_blocks(k), "url_key string, similar_url_key string, similarity double")
+    # Two restaurants that share several neighbourhoods are found in each, with one rank.
+    rank = F.dense_rank().over(Window.partitionBy("url_key").orderBy(F.desc("similarity"), "similar_url_key"))
+    return (found.withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("url_key", F.col("rank").cast("bigint"), "similar_url_key", "similarity").distinct())

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from dinestar.operators import similar
 
 
@@ -30,3 +32,11 @@ def test_similar_restaurants_match_all_pairs(spark, monkeypatch):
     assert {(r.url_key, r.rank): r.similarity for r in found} == best and len(found) == len(best)
     assert all(r.similarity == alike(r.url_key, r.similar_url_key) and r.url_key != r.similar_url_key for r in found)
     assert len({(r.url_key, r.similar_url_key) for r in found}) == len(found)
+
+
+def test_two_blocks_meet_once_for_both():
+    best = similar._best_of_blocks(5)
+    table = lambda own: pa.table({"url_key": ["a", "b"], "tags": [[1, 2], [2]], "own": own, "a": [0, 0], "b": [1, 1]})
+    met = best(table([0, 1])).to_pylist()
+    assert [(r["url_key"], r["similar_url_key"], r["similarity"]) for r in met] == [("a", "b", 0.5), ("b", "a", 0.5)]
+    assert best(table([1, 1])).num_rows == 0  # both are in one block and meet there
