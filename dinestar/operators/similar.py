@@ -53,6 +53,7 @@ def shared_tags(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 def _best_of_blocks(k: int):
     def best(table: pa.Table) -> pa.Table:
+        table = table.sort_by("url_key")  # ranks equal similarities by url
         own = table.column("own").to_numpy()
         names = np.array(table.column("url_key").to_pylist(), dtype=object)
         tags = [np.array(t, np.int64) for t in table.column("tags").to_pylist()]
